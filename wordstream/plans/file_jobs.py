@@ -48,7 +48,7 @@ def file_word_count(spark: SparkSession, data_dir: str, interval_ms: int = BATCH
 
 
 FILE_WORD_COUNT_SQL = f"""WITH {FILE_WORDS_CTE}
-SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2"""
+SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2"""
 
 
 def file_word_count_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -57,7 +57,7 @@ def file_word_count_preview(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 
 FILE_WORD_COUNT_PREVIEW_SQL = f"""WITH {FILE_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2)
+counts AS (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2)
 SELECT batch_ms, word, cnt, row_number() OVER (PARTITION BY batch_ms ORDER BY word) AS pos
 FROM counts QUALIFY pos <= 10"""
 
@@ -68,7 +68,7 @@ def file_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 FILE_TOP_K_SQL = f"""WITH {FILE_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2)
+counts AS (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2)
 SELECT batch_ms, word, cnt, row_number() OVER (PARTITION BY batch_ms ORDER BY cnt DESC, word) AS rnk
 FROM counts QUALIFY rnk <= 10"""
 
@@ -90,7 +90,7 @@ def save_pair_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SAVE_PAIR_TEXT_SQL = f"""WITH {FILE_WORDS_CTE}
 SELECT batch_ms, word, '(' || word || ',' || cnt || ')' AS value
-FROM (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2)"""
+FROM (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM file_words GROUP BY 1, 2)"""
 
 
 def write_pair_text(pairs: DataFrame, path: str, line_sep: str = "\n") -> None:

@@ -23,7 +23,7 @@ def approx_distinct_words_per_window(spark: SparkSession, data_dir: str) -> Data
 
 
 APPROX_DISTINCT_WORDS_PER_WINDOW_SQL = f"""WITH {KAFKA_WORDS_CTE}
-SELECT topic, (epoch_ms(ts) // 60000 + 1) * 60000 AS batch_ms, count(*) AS n_words,
+SELECT topic, ((epoch_us(ts) // 1000) // 60000 + 1) * 60000 AS batch_ms, count(*) AS n_words,
        count(DISTINCT word) AS approx_distinct
 FROM kafka_words GROUP BY 1, 2"""
 
@@ -125,7 +125,7 @@ w AS (SELECT run_id, unnest(CASE WHEN line IS NULL THEN NULL
                                  WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                                  ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM recs),
 ws AS (SELECT run_id, count(*) AS n_words, count(DISTINCT word) AS n_distinct_words FROM w GROUP BY 1),
-bs AS (SELECT run_id, count(DISTINCT epoch_ms(ts) // (batch_interval_s * 1000) + 1) AS n_batches
+bs AS (SELECT run_id, count(DISTINCT (epoch_us(ts) // 1000) // (batch_interval_s * 1000) + 1) AS n_batches
        FROM recs GROUP BY 1)
 SELECT r.run_id, coalesce(n_words, 0)::BIGINT AS n_words,
        coalesce(n_distinct_words, 0)::BIGINT AS n_distinct_words, coalesce(n_batches, 0)::BIGINT AS n_batches

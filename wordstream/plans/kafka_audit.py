@@ -64,7 +64,7 @@ def kafka_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return RA.topic_volume(kafka_records(spark, data_dir))
 
 
-KAFKA_TOPIC_VOLUME_SQL = """SELECT topic, make_timestamptz((epoch_ms(timestamp) // 3600000 * 3600000) * 1000) AS hour,
+KAFKA_TOPIC_VOLUME_SQL = """SELECT topic, make_timestamptz(((epoch_us(timestamp) // 1000) // 3600000 * 3600000) * 1000) AS hour,
        count(*) AS records, coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes,
        count(*) FILTER (WHERE value IS NULL) AS tombstones,
        count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,

@@ -126,7 +126,7 @@ def kafka_word_count(spark: SparkSession, data_dir: str, topics=None, interval_m
 
 
 KAFKA_WORD_COUNT_SQL = f"""WITH {KAFKA_WORDS_CTE}
-SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
+SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
 FROM kafka_words GROUP BY 1, 2"""
 
 
@@ -138,7 +138,7 @@ def kafka_windowed_word_count(
 
 
 KAFKA_WINDOWED_WORD_COUNT_SQL = f"""WITH {KAFKA_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
+counts AS (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
            FROM kafka_words GROUP BY 1, 2)
 SELECT batch_ms + 2000 * i AS batch_ms, word, sum(cnt)::BIGINT AS cnt
 FROM counts, range(3) r(i) GROUP BY 1, 2"""
@@ -154,9 +154,9 @@ def kafka_incremental_window_count(
 
 KAFKA_INCREMENTAL_WINDOW_COUNT_SQL = f"""WITH {KAFKA_WORDS_CTE},
 moves AS (
-  SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, 1 AS d FROM kafka_words
+  SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, 1 AS d FROM kafka_words
   UNION ALL
-  SELECT ((epoch_ms(ts) + 6000) // 2000 + 1) * 2000, word, -1 FROM kafka_words
+  SELECT (((epoch_us(ts) // 1000) + 6000) // 2000 + 1) * 2000, word, -1 FROM kafka_words
 ),
 deltas AS (SELECT batch_ms, word, sum(d)::BIGINT AS delta FROM moves GROUP BY 1, 2)
 SELECT batch_ms, word, delta,
@@ -180,7 +180,7 @@ def kafka_top_k(spark: SparkSession, data_dir: str, k: int = 10, interval_ms: in
 
 
 KAFKA_TOP_K_SQL = f"""WITH {KAFKA_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
+counts AS (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
            FROM kafka_words GROUP BY 1, 2)
 SELECT batch_ms, word, cnt, row_number() OVER (PARTITION BY batch_ms ORDER BY cnt DESC, word) AS rnk
 FROM counts QUALIFY rnk <= 10"""
@@ -196,7 +196,7 @@ def kafka_window_top_k(
 
 
 KAFKA_WINDOW_TOP_K_SQL = f"""WITH {KAFKA_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
+counts AS (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
            FROM kafka_words GROUP BY 1, 2),
 sliding AS (SELECT batch_ms + 2000 * i AS batch_ms, word, sum(cnt)::BIGINT AS cnt
             FROM counts, range(3) r(i) GROUP BY 1, 2)
@@ -211,7 +211,7 @@ def hourly_word_counts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 HOURLY_WORD_COUNTS_BY_TOPIC_SQL = f"""WITH {KAFKA_WORDS_CTE}
-SELECT topic, (epoch_ms(ts) // 3600000 + 1) * 3600000 AS batch_ms, word, count(*) AS cnt
+SELECT topic, ((epoch_us(ts) // 1000) // 3600000 + 1) * 3600000 AS batch_ms, word, count(*) AS cnt
 FROM kafka_words GROUP BY 1, 2, 3"""
 
 
@@ -245,7 +245,7 @@ def first_seen_words(spark: SparkSession, data_dir: str, interval_ms: int = BATC
 
 
 FIRST_SEEN_WORDS_SQL = f"""WITH {KAFKA_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
+counts AS (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
            FROM kafka_words GROUP BY 1, 2)
 SELECT word, batch_ms AS first_batch_ms, cnt FROM counts
 QUALIFY row_number() OVER (PARTITION BY word ORDER BY batch_ms) = 1"""
@@ -266,7 +266,7 @@ def cumulative_word_counts(spark: SparkSession, data_dir: str, interval_ms: int
 
 
 CUMULATIVE_WORD_COUNTS_SQL = f"""WITH {KAFKA_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
+counts AS (SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
            FROM kafka_words GROUP BY 1, 2)
 SELECT batch_ms, word, cnt, (sum(cnt) OVER (PARTITION BY word ORDER BY batch_ms))::BIGINT AS total
 FROM counts"""
@@ -285,7 +285,7 @@ def trending_words(
 
 
 TRENDING_WORDS_SQL = f"""WITH {KAFKA_WORDS_CTE},
-counts AS (SELECT (epoch_ms(ts) // 10000 + 1) * 10000 AS batch_ms, word, count(*) AS cnt
+counts AS (SELECT ((epoch_us(ts) // 1000) // 10000 + 1) * 10000 AS batch_ms, word, count(*) AS cnt
            FROM kafka_words GROUP BY 1, 2),
 sliding AS (SELECT batch_ms + 10000 * i AS batch_ms, word, sum(cnt)::BIGINT AS cnt
             FROM counts, range(6) r(i) GROUP BY 1, 2),
@@ -310,7 +310,7 @@ def batch_volume_stats(spark: SparkSession, data_dir: str, interval_ms: int = BA
 
 
 BATCH_VOLUME_STATS_SQL = f"""WITH {KAFKA_LINES_CTE}
-SELECT (epoch_ms(ts) // 2000 + 1) * 2000 AS batch_ms, count(*) AS n_lines,
+SELECT ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, count(*) AS n_lines,
        coalesce(sum(len(CASE WHEN line IS NULL THEN NULL
                              WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                              ELSE string_split(rtrim(line, ' '), ' ') END)), 0)::BIGINT AS n_words,

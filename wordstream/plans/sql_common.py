@@ -62,7 +62,7 @@ def split_whitespace(s: str) -> str:
 
 def batch_end(ts: str, interval_ms: int) -> str:
     """DuckDB expression: batch end in epoch ms of timestamp ``ts``."""
-    return f"((epoch_ms({ts}) // {interval_ms} + 1) * {interval_ms})"
+    return f"(((epoch_us({ts}) // 1000) // {interval_ms} + 1) * {interval_ms})"
 
 
 # Each stored Kafka record once, with its value decoded.
