@@ -89,6 +89,10 @@ def word_count(line: Column | str, mode: str = SPACE) -> Column:
     return F.coalesce(F.size(split_words(line, mode)), F.lit(0)).cast("long")
 
 
+# Line separator for saved pairs whose words may hold LF (Kafka text): ASCII record separator.
+RECORD_SEPARATOR = "\x1e"
+
+
 def format_pair(word: Column | str, cnt: Column | str) -> Column:
     """Render a count as the text ``(word,cnt)``; the word is not escaped."""
     return F.format_string("(%s,%d)", _col(word), _col(cnt))
@@ -101,4 +105,4 @@ def pair_word(value: Column | str) -> Column:
 
 def pair_count(value: Column | str) -> Column:
     """Count part of a ``(word,cnt)`` text."""
-    return F.regexp_extract(_col(value), ",(-?[0-9]+)\\)$", 1).cast("long")
+    return F.regexp_extract(_col(value), ",(-?[0-9]+)\\)$", 1).try_cast("long")
