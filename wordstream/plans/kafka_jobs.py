@@ -19,12 +19,13 @@ from wordstream.functions.timing import batch_end_ms
 from wordstream.operators.counts import batch_counts, count_words
 from wordstream.operators.stats import batch_stats
 from wordstream.operators.tokenize import tokenize
+from wordstream.operators.running import running_total
 from wordstream.operators.topk import top_k
 from wordstream.operators.windows import (
     dense_incremental_counts as _dense,
     incremental_counts,
     sliding_counts,
-    window_changes,
+    window_rises,
 )
 from wordstream.plans.sql_common import KAFKA_LINES_CTE, KAFKA_WORDS_CTE
 from wordstream.sources.kafka import message_values
@@ -254,15 +255,12 @@ QUALIFY row_number() OVER (PARTITION BY word ORDER BY batch_ms) = 1"""
 def cumulative_word_counts(spark: SparkSession, data_dir: str, interval_ms: int = BATCH_MS) -> DataFrame:
     """Per batch and word: the batch count and the running total since the start.
 
-    The running sum is a window per word ordered by batch; a word has at most
-    one row per batch, so a task's work is bounded by the time span, not by
-    how often the word occurs.
+    The running sum is computed in two levels (per word and day, plus the
+    carried totals of earlier days), so a dominant word is never sorted by a
+    single task.
     """
-    from pyspark.sql.window import Window
-
     counts = kafka_word_count(spark, data_dir, interval_ms=interval_ms)
-    w = Window.partitionBy("word").orderBy("batch_ms").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("total", F.sum("cnt").over(w).cast("long"))
+    return running_total(counts, ["word"], "batch_ms", "cnt", "total").select("batch_ms", "word", "cnt", "total")
 
 
 CUMULATIVE_WORD_COUNTS_SQL = f"""WITH {KAFKA_WORDS_CTE},
@@ -277,11 +275,7 @@ def trending_words(
 ) -> DataFrame:
     """Per window end, the ``k`` words whose count rose most since the previous window."""
     words = kafka_words(spark, data_dir).select("ts", "word")
-    changes = window_changes(sliding_counts(words, window_ms, slide_ms), slide_ms)
-    rising = changes.where(F.col("cnt") > 0).select(
-        "batch_ms", "word", "cnt", (F.col("cnt") - F.col("prev_cnt")).alias("rise")
-    ).where(F.col("rise") > 0)
-    return top_k(rising, k, count_col="rise").select("batch_ms", "rnk", "word", "cnt", "rise")
+    return window_rises(words, window_ms, slide_ms, k)
 
 
 TRENDING_WORDS_SQL = f"""WITH {KAFKA_WORDS_CTE},
