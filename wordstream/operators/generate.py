@@ -63,6 +63,36 @@ def rejected_feeders(configs: DataFrame) -> DataFrame:
     return configs.where(~(F.col("messages_per_sec") > 0)).select("feeder", "messages_per_sec")
 
 
+def _feeders_with_pool(configs: DataFrame, seed: int) -> DataFrame:
+    """Valid feeders with their rate, start and pool of 20 messages (one row each)."""
+    ok = configs.where(F.col("messages_per_sec") > 0)
+    m = F.floor(F.col("message_bytes") / 5).cast("int")
+    return ok.select(
+        "feeder",
+        F.col("messages_per_sec").cast("long").alias("rate"),
+        F.unix_micros("started_at").alias("start_us"),
+        pool_messages(F.col("vocabulary"), m, seed, F.col("feeder")).alias("pool"),
+    )
+
+
+def pooled_draws(configs: DataFrame, seconds: int = 60, seed: int = 42) -> DataFrame:
+    """``feeder, id, ts, pool_id``: which pool message (0-19) each generated row carries."""
+    feeders = _feeders_with_pool(configs, seed).drop("pool")
+    rows = expand_ids(feeders, F.col("rate") * seconds)
+    return rows.select(
+        "feeder",
+        "id",
+        F.timestamp_micros(F.col("start_us") + F.expr("(id * 1000000) div rate")).alias("ts"),
+        draw(POOL_SIZE, seed, F.col("feeder"), F.col("id")).cast("int").alias("pool_id"),
+    )
+
+
+def pool_table(configs: DataFrame, seed: int = 42) -> DataFrame:
+    """``feeder, pool_id, line``: the 20 pooled messages of every valid feeder."""
+    pools = _feeders_with_pool(configs, seed)
+    return pools.select("feeder", F.posexplode("pool").alias("pool_id", "line"))
+
+
 def pooled_messages(configs: DataFrame, seconds: int = 60, seed: int = 42) -> DataFrame:
     """``feeder, id, ts, line``: each feeder's records drawn from its pool of 20 messages.
 
@@ -72,14 +102,7 @@ def pooled_messages(configs: DataFrame, seconds: int = 60, seed: int = 42) -> Da
     followed by a space; zero words give the empty string.  Feeders with a
     rate that is not positive give no rows (see :func:`rejected_feeders`).
     """
-    ok = configs.where(F.col("messages_per_sec") > 0)
-    m = F.floor(F.col("message_bytes") / 5).cast("int")
-    with_pool = ok.select(
-        "feeder",
-        F.col("messages_per_sec").cast("long").alias("rate"),
-        F.unix_micros("started_at").alias("start_us"),
-        pool_messages(F.col("vocabulary"), m, seed, F.col("feeder")).alias("pool"),
-    )
+    with_pool = _feeders_with_pool(configs, seed)
     rows = expand_ids(with_pool, F.col("rate") * seconds)
     return rows.select(
         "feeder",

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.functions.text import WHITESPACE
-from wordstream.functions.timing import floor_to, to_ms
+from wordstream.functions.timing import batch_end_ms, floor_to, to_ms
 from wordstream.operators.counts import batch_counts, count_words
+from wordstream.operators.generate import pool_table, pooled_draws, rejected_feeders
 from wordstream.operators.generate import pooled_messages as _generate
-from wordstream.operators.generate import rejected_feeders
 from wordstream.operators.joins import broadcast_if_small
 from wordstream.operators.stats import batch_stats
 from wordstream.operators.tokenize import tokenize
@@ -215,12 +215,24 @@ def pooled_load_word_count(
 ) -> DataFrame:
     """The message job run on each feeder's generated load: counts per feeder and batch.
 
-    A message of zero words carries no load, so feeders whose messages are
-    empty contribute no rows.
+    Every generated row carries one of its feeder's 20 pool messages, so rows
+    are first counted per (feeder, batch, pool message) and only the pool
+    messages are split into words; each word's count is the sum of
+    ``messages x occurrences in the message``.  This equals splitting every
+    row.  A message of zero words carries no load, so feeders whose messages
+    are empty contribute no rows.
     """
-    load = pooled_messages(spark, data_dir, seconds, seed).where(F.col("line") != F.lit(""))
-    words = tokenize(load, WHITESPACE, keep=["feeder", "ts"])
-    return batch_counts(words, interval_ms, by=["feeder"]).select("feeder", "batch_ms", "word", "cnt")
+    configs = feeder_configs(spark, data_dir)
+    draws = pooled_draws(configs, seconds, seed)
+    per_pool = draws.groupBy("feeder", batch_end_ms("ts", interval_ms).alias("batch_ms"), "pool_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    pool = pool_table(configs, seed).where(F.col("line") != F.lit(""))
+    pool_words = count_words(tokenize(pool, WHITESPACE, keep=["feeder", "pool_id"]), by=["feeder", "pool_id"])
+    joined = per_pool.join(broadcast_if_small(pool_words), ["feeder", "pool_id"])
+    return joined.groupBy("feeder", "batch_ms", "word").agg(
+        F.sum(F.col("n") * F.col("cnt")).cast("long").alias("cnt")
+    )
 
 
 POOLED_LOAD_WORD_COUNT_SQL = f"""WITH load AS ({POOLED_MESSAGES_SQL}),
