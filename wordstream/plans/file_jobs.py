@@ -124,8 +124,8 @@ def read_pair_text(spark: SparkSession, path: str, line_sep: str = "\n") -> Data
 
 def kafka_records_from_files(spark: SparkSession, data_dir: str, topic: str = "wordcount.in") -> DataFrame:
     """Keyless Kafka records of one topic, one per landed line, ready for the Kafka sink."""
-    lines = file_lines(spark, data_dir).dropDuplicates(LINE_KEY)
-    return to_kafka_records(lines.select(*LINE_KEY, "line"), topic)
+    lines = file_lines(spark, data_dir).select(*LINE_KEY, "line").distinct()
+    return to_kafka_records(lines, topic)
 
 
 KAFKA_RECORDS_FROM_FILES_SQL = f"""WITH {FILE_LINES_CTE}

@@ -28,7 +28,7 @@ from wordstream.operators.windows import (
     window_rises,
 )
 from wordstream.plans.sql_common import KAFKA_LINES_CTE, KAFKA_WORDS_CTE
-from wordstream.sources.kafka import message_values
+from wordstream.sources.kafka import dedup_records, message_values
 from wordstream.sources.tables import kafka_records
 
 BATCH_MS = 2_000
@@ -294,7 +294,7 @@ FROM rises WHERE rise > 0 QUALIFY rnk <= 10"""
 
 def batch_volume_stats(spark: SparkSession, data_dir: str, interval_ms: int = BATCH_MS) -> DataFrame:
     """Records, words, raw bytes and records per second of each batch."""
-    recs = kafka_records(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
+    recs = dedup_records(kafka_records(spark, data_dir).select("topic", "partition", "offset", "timestamp", "value"))
     lines = recs.select(
         F.col("timestamp").alias("ts"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("line"),

@@ -33,8 +33,9 @@ def text_stream_lines(file_lines: DataFrame, since=None) -> DataFrame:
     modified before ``since`` are left out.  Works on a table or a stream (on a
     stream, repeated listings are removed within the micro-batch).
     """
-    lines = _since_filter(file_lines, "file_modified", since)
-    lines = lines.dropDuplicates(LINE_KEY)
+    lines = _since_filter(file_lines, "file_modified", since).select(*LINE_KEY, "line")
+    # copies of a listed line are exact, so distinct rows are distinct lines (a hash aggregate)
+    lines = lines.dropDuplicates(LINE_KEY) if lines.isStreaming else lines.distinct()
     return lines.select(
         "file_path",
         "line_no",

@@ -43,14 +43,19 @@ def subscribe(records: DataFrame, topics: str | Iterable[str] | None = None) ->
 def dedup_records(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """Each (topic, partition, offset) once.
 
-    Stored copies of a record are exact, so any copy may be kept.  On a table
-    this is one hash aggregate with a map-side partial step.  On a stream pass
-    ``watermark`` (e.g. ``"15 minutes"``) to bound the state: keys are kept
-    until the watermark passes their record time.
+    Stored copies of a record are exact, so on a table ``distinct()`` over the
+    selected columns keeps one row per record.  Unlike ``dropDuplicates`` on
+    the key, it keeps no variable-length value in an aggregation buffer, so
+    Spark plans a hash aggregate (partial before the shuffle) rather than two
+    sorts.  Project the columns you need first; the key columns must be among
+    them.  On a stream pass ``watermark`` (e.g. ``"15 minutes"``) to bound the
+    state: keys are kept until the watermark passes their record time.
     """
-    if records.isStreaming and watermark is not None:
+    if records.isStreaming:
+        if watermark is None:
+            return records.dropDuplicates(RECORD_KEY)
         return records.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def message_values(
@@ -63,7 +68,7 @@ def message_values(
     The key is dropped.  The value is decoded as UTF-8 with each ill-formed
     byte subpart replaced by U+FFFD; a null value stays a null line.
     """
-    recs = subscribe(records, topics)
+    recs = subscribe(records, topics).select(*RECORD_KEY, "timestamp", "value")
     if dedup:
         recs = dedup_records(recs)
     return recs.select(
