@@ -102,9 +102,11 @@ def write_pair_text(pairs: DataFrame, path: str, line_sep: str = "\n") -> None:
     Dynamic partition overwrite replaces exactly the batches being written, so
     writing a batch again (a replay) leaves no partial or doubled folder.
     """
+    from wordstream.streaming.sinks import folder_writers
+
     writer = (
         pairs.select("batch_ms", "value")
-        .repartition("batch_ms")
+        .repartition(folder_writers(pairs.sparkSession), "batch_ms")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_ms")

@@ -222,8 +222,10 @@ def write_hourly_word_counts(counts: DataFrame, path: str) -> None:
     Dynamic partition overwrite replaces only the hours being written, so a
     backfill of some hours leaves the others in place.
     """
+    from wordstream.streaming.sinks import folder_writers
+
     (
-        counts.repartition("topic", "batch_ms")
+        counts.repartition(folder_writers(counts.sparkSession), "topic", "batch_ms")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "batch_ms")
