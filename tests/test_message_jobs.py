@@ -69,3 +69,23 @@ def test_pooled_load_equals_splitting_every_row(spark, sf_dir):
     brute = batch_counts(tokenize(rows, "whitespace", keep=["feeder", "ts"]), 2000, by=["feeder"])
     fast = MJ.pooled_load_word_count(spark, sf_dir, seconds=5)
     assert_same_rows(rows_of_spark(fast), rows_of_spark(brute.select("feeder", "batch_ms", "word", "cnt")), "pooled")
+
+
+def test_digit_messages(spark):
+    import duckdb
+
+    from wordstream.operators.generate import digit_messages
+
+    rows = digit_messages(spark, 50, words_per_message=10, rate=1000.0, seed=42).orderBy("id").collect()
+    assert len(rows) == 50
+    for r in rows:
+        words = r.line.split(" ")
+        assert len(words) == 10 and all(w in "0123456789" and len(w) == 1 for w in words)
+    # the same draw, stated in DuckDB, gives the same digits
+    want = duckdb.sql(
+        "SELECT string_agg((('0x' || substr(md5(concat_ws(':', 42, 0, p)), 1, 8))::BIGINT % 10)::VARCHAR, ' ' ORDER BY p)"
+        " FROM range(1, 11) t(p)"
+    ).fetchall()[0][0]
+    assert rows[0].line == want
+    again = digit_messages(spark.range(1).sparkSession, 50, seed=42)
+    assert sorted(tuple(r) for r in again.repartition(7).collect()) == sorted(tuple(r) for r in rows)

@@ -209,3 +209,30 @@ def test_metrics_upsert_fills_nulls_without_new_rows(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(table).select(*merge_reports(df).columns).collect())
     want = sorted(tuple(r) for r in merge_reports(df).collect())
     assert got == want
+
+
+def test_watched_folder_text_stream(spark, scratch):
+    from wordstream.sources.files import read_text_stream
+
+    run = os.path.join(scratch, "textdir")
+    inbox = os.path.join(run, "in")
+    os.makedirs(inbox)
+    # made-up landed text files; the old one was modified before the cut-off
+    files = {"old-1": ("a b\n", 100), "doc-1": ("x y\n\nx \n", 4000), "doc-2": ("y", 4001)}
+    base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc).timestamp()
+    for name, (body, offset) in files.items():
+        path = os.path.join(inbox, name)
+        with open(path, "w") as fh:
+            fh.write(body)
+        os.utime(path, (base + offset, base + offset))
+    since = dt.datetime.fromtimestamp(base + 1000, dt.timezone.utc)
+    numbered = read_text_stream(spark, inbox, since=since, with_line_no=True)
+    q = numbered.writeStream.format("memory").queryName("landed").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in spark.sql("SELECT * FROM landed").collect())
+    assert got == [("doc-1", 0, "x y"), ("doc-1", 1, ""), ("doc-1", 2, "x "), ("doc-2", 0, "y")]
+    out = os.path.join(run, "out")
+    lines = read_text_stream(spark, inbox, since=since)
+    jobs.file_word_count(lines, 1, os.path.join(run, "ckpt"), out, trigger={"availableNow": True}).awaitTermination()
+    base_ms = int(base * 1000)
+    assert _pairs(spark, out) == {base_ms + 4_002_000: {"x": 2, "y": 2, "": 1}}

@@ -110,3 +110,36 @@ def pooled_messages(configs: DataFrame, seconds: int = 60, seed: int = 42) -> Da
         F.timestamp_micros(F.col("start_us") + F.expr("(id * 1000000) div rate")).alias("ts"),
         F.element_at("pool", (draw(POOL_SIZE, seed, F.col("feeder"), F.col("id")) + 1).cast("int")).alias("line"),
     )
+
+
+def digit_messages(
+    spark: SparkSession,
+    n: int,
+    words_per_message: int = 10,
+    rate: float = 1000.0,
+    seed: int = 42,
+    start_us: int = 0,
+    topic: str = "bench.digits",
+) -> DataFrame:
+    """``topic, id, ts, line``: ``n`` messages of random digits 0-9 joined by single spaces.
+
+    Message ``id`` is timed ``start + id / rate`` seconds and its digit at
+    position ``p`` is ``draw(10, seed, id, p)``, so the rows do not depend on
+    partitioning.  ``spark.range`` spreads the ids over tasks.
+    """
+    if rate <= 0:
+        raise ValueError("rate must be positive")
+    if words_per_message < 0:
+        raise ValueError("words_per_message must not be negative")
+    ids = spark.range(n)
+    digits = F.transform(
+        F.sequence(F.lit(1), F.lit(max(words_per_message, 1))),
+        lambda p: draw(10, seed, F.col("id"), p).cast("string"),
+    )
+    line = F.array_join(digits, " ") if words_per_message > 0 else F.lit("")
+    return ids.select(
+        F.lit(topic).alias("topic"),
+        "id",
+        F.timestamp_micros(F.lit(start_us) + F.floor(F.col("id") * F.lit(1_000_000 / rate)).cast("long")).alias("ts"),
+        line.alias("line"),
+    )
