@@ -41,3 +41,12 @@ def test_odd_rows(spark, odd_dir, name, query, sql):
     got = rows_of_spark(query(spark, odd_dir))
     want = rows_of_duck(duck(odd_dir), sql)
     assert_same_rows(got, want, name)
+
+
+def test_topic_batch_counts(spark, sf_dir):
+    got = rows_of_spark(K.kafka_topic_batch_counts(spark, sf_dir))
+    assert_same_rows(got, rows_of_duck(duck(sf_dir), K.KAFKA_TOPIC_BATCH_COUNTS_SQL), "topic batches")
+    from pyspark.sql import functions as F
+
+    summed = K.kafka_topic_batch_counts(spark, sf_dir).groupBy("batch_ms", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
+    assert_same_rows(rows_of_spark(summed), rows_of_spark(K.kafka_word_count(spark, sf_dir)), "sum over topics")

@@ -89,3 +89,26 @@ def test_digit_messages(spark):
     assert rows[0].line == want
     again = digit_messages(spark.range(1).sparkSession, 50, seed=42)
     assert sorted(tuple(r) for r in again.repartition(7).collect()) == sorted(tuple(r) for r in rows)
+
+
+def test_feeder_word_share(spark, sf_dir):
+    rows = MJ.feeder_word_share(spark, sf_dir).collect()
+    counts = {(r.feeder, r.word): r.cnt for r in MJ.count_words_by_feeder(spark, sf_dir).collect()}
+    totals: dict = {}
+    for (f, _), c in counts.items():
+        totals[f] = totals.get(f, 0) + c
+    vocab = {r.feeder: set(r.vocabulary) for r in feeder_configs(spark, sf_dir).collect()}
+    assert {(r.feeder, r.word) for r in rows} == {(f, w) for f in totals if f in vocab for w in vocab[f]}
+    by_feeder: dict = {}
+    for r in rows:
+        assert r.cnt == counts.get((r.feeder, r.word), 0)
+        assert r.share == pytest.approx(r.cnt / totals[r.feeder])
+        by_feeder.setdefault(r.feeder, []).append(r)
+    for f, rs in by_feeder.items():
+        n = sum(r.cnt for r in rs)
+        if n == 0:
+            assert all(r.chi2 is None for r in rs)
+            continue
+        e = n / len(rs)
+        chi = sum((r.cnt - e) ** 2 / e for r in rs)
+        assert all(r.chi2 == pytest.approx(chi) for r in rs)

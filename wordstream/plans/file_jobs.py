@@ -170,7 +170,9 @@ def replicate(
         raise ValueError("rounds must be at least 1")
     start_us = int(start.timestamp() * 1_000_000)
     step_us = int(round(step_s * 1_000_000))
-    lines = corpus_lines(corpus)
+    # a corpus is a few large files: spread their lines before each is copied `rounds` times
+    spread = max(8, corpus.sparkSession.sparkContext.defaultParallelism * 4)
+    lines = corpus_lines(corpus).repartition(spread, "name", "line_no")
     copies = lines.select("name", "line_no", "line", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round"))
     return copies.select(
         F.concat_ws("-", "name", F.col("round").cast("string")).alias("file_name"),

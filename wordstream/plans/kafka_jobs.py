@@ -355,3 +355,17 @@ SELECT topic, list_sum(digit_counts)::BIGINT AS n, digit_counts,
          list_sum(list_transform(digit_counts, lambda x: (x - list_sum(digit_counts) / 10.0) ^ 2 / (list_sum(digit_counts) / 10.0)))
        END AS chi2
 FROM arr"""
+
+
+def kafka_topic_batch_counts(spark: SparkSession, data_dir: str, interval_ms: int = BATCH_MS) -> DataFrame:
+    """Word counts per topic and 2-second batch: each topic's share of a multi-topic run's batches.
+
+    Summed over topics this equals ``kafka_word_count``.
+    """
+    words = kafka_words(spark, data_dir).select("topic", "ts", "word")
+    return batch_counts(words, interval_ms, by=["topic"]).select("topic", "batch_ms", "word", "cnt")
+
+
+KAFKA_TOPIC_BATCH_COUNTS_SQL = f"""WITH {KAFKA_WORDS_CTE}
+SELECT topic, ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt
+FROM kafka_words GROUP BY 1, 2, 3"""

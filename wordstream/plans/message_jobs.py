@@ -238,3 +238,34 @@ def pooled_load_word_count(
 POOLED_LOAD_WORD_COUNT_SQL = f"""WITH load AS ({POOLED_MESSAGES_SQL}),
 w AS (SELECT feeder, ts, unnest({split_whitespace('line')}) AS word FROM load WHERE line <> '')
 SELECT feeder, ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM w GROUP BY 1, 2, 3"""
+
+
+def feeder_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feeder's vocabulary words with their count and share of its received words.
+
+    Pool messages draw words uniformly, so shares near 1/10 are expected; a
+    vocabulary word never received has count 0.  ``chi2`` (same on every row of
+    a feeder) measures the departure from uniform over the vocabulary.
+    Words outside the vocabulary are left out of the rows but counted in the
+    total.
+    """
+    counts = count_words_by_feeder(spark, data_dir)
+    configs = feeder_configs(spark, data_dir).select("feeder", F.explode(F.array_distinct("vocabulary")).alias("word"))
+    totals = counts.groupBy("feeder").agg(F.sum("cnt").alias("total"))
+    vocab = broadcast_if_small(configs).join(totals, "feeder")
+    rows = vocab.join(counts, ["feeder", "word"], "left").select(
+        "feeder", "word", F.coalesce("cnt", F.lit(0)).cast("long").alias("cnt"), "total"
+    )
+    from pyspark.sql.window import Window
+
+    per_feeder = Window.partitionBy("feeder")
+    in_vocab = F.sum("cnt").over(per_feeder)
+    expected = in_vocab / F.count(F.lit(1)).over(per_feeder)
+    chi = F.sum(F.try_divide((F.col("cnt") - expected) * (F.col("cnt") - expected), expected)).over(per_feeder)
+    return rows.select(
+        "feeder",
+        "word",
+        "cnt",
+        F.try_divide(F.col("cnt"), F.col("total")).cast("double").alias("share"),
+        F.when(in_vocab > 0, chi).cast("double").alias("chi2"),
+    )
