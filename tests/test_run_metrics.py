@@ -130,3 +130,29 @@ def test_forecast_extends_a_rising_trend(spark):
     assert row[0].forecast_total_delay_ms == pytest.approx(1600.0)
     assert row[0].falls_behind is False
     assert RM.delay_forecast(batches, runs.withColumn("stopped_at", F.lit(t0)), 5, 5).count() == 0
+
+
+def test_backlog_stretches_cross_bucket_edges(spark):
+    from datetime import datetime, timedelta, timezone
+
+    t0 = datetime(2024, 3, 4, tzinfo=timezone.utc)
+    # made-up delays every 2 s; nulls are skipped, zeros end a stretch
+    delays = [0, 5, 7, None, 9, 0, 0, 3, None, None, 4, 4, 0, 8]
+    rows = [("app-1", t0 + timedelta(seconds=2 * i), d) for i, d in enumerate(delays)]
+    batches = spark.createDataFrame(rows, "app_id string, batch_time timestamp, scheduling_delay_ms long")
+    want = []
+    run = []
+    for t, d in [(t, d) for _, t, d in rows if d is not None] + [(None, 0)]:
+        if d and d > 0:
+            run.append((t, d))
+        elif run:
+            # Spark returns naive datetimes in the session time zone (UTC)
+            naive = [x[0].replace(tzinfo=None) for x in run]
+            want.append((naive[0], naive[-1], len(run), max(x[1] for x in run)))
+            run = []
+    for bucket in (3_000, 10_000, 86_400_000):
+        got = sorted(
+            (r.start_batch, r.end_batch, r.n_batches, r.max_scheduling_delay_ms)
+            for r in RM.backlog_episodes(batches, bucket_ms=bucket).collect()
+        )
+        assert got == want, bucket
