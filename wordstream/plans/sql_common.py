@@ -1,6 +1,6 @@
-"""DuckDB fragments shared by the reference SQL of the queries.
+"""DuckDB fragments shared by the DuckDB statements of the queries.
 
-The reference SQL states independently, in another engine, what each query
+A DuckDB statement states independently, in another engine, what each query
 returns; the tests compare the Spark result with it.  Two fragments need care:
 
 * Splitting as Java does (see ``wordstream.functions.text``).
