@@ -236,3 +236,29 @@ def test_watched_folder_text_stream(spark, scratch):
     jobs.file_word_count(lines, 1, os.path.join(run, "ckpt"), out, trigger={"availableNow": True}).awaitTermination()
     base_ms = int(base * 1000)
     assert _pairs(spark, out) == {base_ms + 4_002_000: {"x": 2, "y": 2, "": 1}}
+
+
+def test_command_line_runs_the_message_job(spark, scratch):
+    from wordstream.streaming import cli
+
+    run = os.path.join(scratch, "cli")
+    table = os.path.join(run, "messages")
+    os.makedirs(table)
+    t0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    # made-up feeder messages, one with a newline and a leading tab
+    rows = [(1, "feeder-00", t0, "Alfa beta "), (2, "feeder-00", t0 + dt.timedelta(seconds=1), "\tbeta\nbeta ")]
+    schema = pa.schema([("msg_id", pa.int64()), ("feeder", pa.string()), ("received_at", pa.timestamp("us", tz="UTC")), ("payload", pa.string())])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema), os.path.join(table, "m.parquet"))
+    out = os.path.join(run, "out")
+    args = cli.parser().parse_args(
+        ["message-word-count", "--table", table, "--flag", "1", "--checkpoint", os.path.join(run, "ckpt"), "--output", out]
+    )
+    q = cli.start(spark, args)
+    q.processAllAvailable()
+    q.stop()
+    t0_ms = int(t0.timestamp() * 1000)
+    assert _pairs(spark, out) == {t0_ms + 2000: {"Alfa": 1, "beta": 3, "": 1}}
+    with pytest.raises(ValueError):
+        cli.start(spark, cli.parser().parse_args(["message-word-count", "--table", table, "--flag", "3", "--checkpoint", run]))
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args(["file-word-count", "--folder", "x", "--interval", "0", "--flag", "1", "--checkpoint", run])
