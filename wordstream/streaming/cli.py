@@ -1,10 +1,10 @@
 """Command line for the live word-count jobs.
 
-    spark-submit -m wordstream.streaming.cli file-word-count --folder /landing --interval 2 --flag 1 \\
+    python -m wordstream.streaming.cli file-word-count --folder /landing --interval 2 --flag 1 \\
         --checkpoint /ckpt/files --output /out/files
-    spark-submit -m wordstream.streaming.cli kafka-word-count --servers b1:9092 --topics a,b --interval 2 \\
+    python -m wordstream.streaming.cli kafka-word-count --servers b1:9092 --topics a,b --interval 2 \\
         --flag 1 --checkpoint /ckpt/kafka --output /out/kafka
-    spark-submit -m wordstream.streaming.cli message-word-count --table /messages --interval 2 --flag 0 \\
+    python -m wordstream.streaming.cli message-word-count --table /messages --interval 2 --flag 0 \\
         --checkpoint /ckpt/messages
 
 ``--flag`` 0 prints the first ten pairs of every batch, 1 saves every batch;
