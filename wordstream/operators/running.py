@@ -25,13 +25,20 @@ def running_total(
     value: str,
     name: str,
     bucket: int = DAY_MS,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over rows of the same ``by`` with ``order`` up to this row.
 
     ``order`` must be unique within each ``by`` key and numeric (e.g. epoch ms).
+    ``bucket_col`` names a column already holding ``floor(order / bucket)``;
+    when the rows are already hash-partitioned by ``by`` and that column, the
+    first window needs no new shuffle.
     """
     keys = list(by)
-    rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)).cast("long"))
+    if bucket_col is None:
+        rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)).cast("long"))
+    else:
+        rows = df.withColumnRenamed(bucket_col, "_bucket")
     within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_within", F.sum(value).over(within))
     totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
