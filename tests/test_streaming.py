@@ -56,7 +56,10 @@ def test_late_rows_are_dropped_by_the_watermark(spark, scratch):
     out = os.path.join(run, "out")
     q = jobs.windowed_word_count(words, 4000, 2000, "0 seconds", os.path.join(run, "ckpt"), out, {"availableNow": True})
     q.awaitTermination()
-    assert _pairs(spark, out, RECORD_SEPARATOR) == {
+    got: dict = {}
+    for r in spark.read.parquet(out).collect():
+        got.setdefault(r.batch_ms, {})[r.word] = r.cnt
+    assert got == {
         2000: {"a": 2, "b": 2, "c": 1},
         4000: {"a": 3, "b": 2, "c": 2},
         6000: {"a": 1, "c": 1},

@@ -67,15 +67,17 @@ def offset_gaps(records: DataFrame, bucket_size: int = DEFAULT_OFFSET_BUCKET) ->
     )
 
 
-def late_records(records: DataFrame, delay_ms: int = 10_000, bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    """Records whose time lags the partition's earlier records by more than ``delay_ms``.
-
-    ``high`` is the greatest timestamp among records of the same topic
-    partition with a smaller offset; a record is late when
-    ``timestamp < high - delay``.  Returns ``topic, partition, offset,
-    timestamp, lateness_ms`` with ``lateness_ms = high - timestamp`` truncated.
+def with_high_water(records: DataFrame, bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    """Distinct records with ``high``: the greatest timestamp among earlier offsets of their partition.
+
+    ``high`` is null for a partition's first record.  It is what a consumer
+    reading the partition in offset order has already seen, so
+    ``greatest(timestamp, high)`` is the partition's clock when the record
+    arrives.  Computed in two levels: a running maximum within each offset
+    bucket, and the carried maximum of earlier buckets.
     """
-    recs = _bucketed(records, ["topic", "partition", "offset", "timestamp"], bucket_size)
+    cols = [c for c in records.columns]
+    recs = _bucketed(records, cols, bucket_size)
     before = Window.partitionBy("topic", "partition", "bucket").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -88,9 +90,20 @@ def late_records(records: DataFrame, delay_ms: int = 10_000, bucket_size: int =
         "topic", "partition", "bucket", F.max("bucket_high").over(earlier).alias("carried_high")
     )
     joined = recs.join(carried, on=["topic", "partition", "bucket"], how="left")
-    high = F.greatest(F.col("inner_high"), F.col("carried_high"))
-    lag_us = F.unix_micros(high) - F.unix_micros(F.col("timestamp"))
-    return joined.where(high.isNotNull() & (lag_us > F.lit(delay_ms * 1000))).select(
+    return joined.select(*cols, F.greatest(F.col("inner_high"), F.col("carried_high")).alias("high"))
+
+
+def late_records(records: DataFrame, delay_ms: int = 10_000, bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    """Records whose time lags the partition's earlier records by more than ``delay_ms``.
+
+    ``high`` is the greatest timestamp among records of the same topic
+    partition with a smaller offset; a record is late when
+    ``timestamp < high - delay``.  Returns ``topic, partition, offset,
+    timestamp, lateness_ms`` with ``lateness_ms = high - timestamp`` truncated.
+    """
+    recs = with_high_water(records.select("topic", "partition", "offset", "timestamp"), bucket_size)
+    lag_us = F.unix_micros(F.col("high")) - F.unix_micros(F.col("timestamp"))
+    return recs.where(F.col("high").isNotNull() & (lag_us > F.lit(delay_ms * 1000))).select(
         "topic", "partition", "offset", "timestamp", F.floor(lag_us / 1000).cast("long").alias("lateness_ms")
     )
 
