@@ -265,3 +265,15 @@ def test_command_line_runs_the_message_job(spark, scratch):
         cli.start(spark, cli.parser().parse_args(["message-word-count", "--table", table, "--flag", "3", "--checkpoint", run]))
     with pytest.raises(SystemExit):
         cli.parser().parse_args(["file-word-count", "--folder", "x", "--interval", "0", "--flag", "1", "--checkpoint", run])
+
+
+def test_text_stream_lines_on_a_stream_matches_the_table(spark, small_dir):
+    from wordstream.sources.files import text_stream_lines
+    from wordstream.sources.tables import read_table, read_table_stream
+
+    stream = text_stream_lines(read_table_stream(spark, small_dir, "file_lines"))
+    q = stream.writeStream.format("memory").queryName("landed_lines").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM landed_lines")
+    want = text_stream_lines(read_table(spark, small_dir, "file_lines"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

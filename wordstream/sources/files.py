@@ -26,16 +26,20 @@ def _since_filter(df: DataFrame, ts_col: str, since) -> DataFrame:
     return df.where(F.unix_micros(F.col(ts_col)) >= F.lit(micros))
 
 
-def text_stream_lines(file_lines: DataFrame, since=None) -> DataFrame:
+def text_stream_lines(file_lines: DataFrame, since=None, dedup_delay: str = "1 hour") -> DataFrame:
     """Timed lines of landed files: ``file_path, line_no, ts, line``, each version once.
 
     Rows repeated with equal path, time and line number appear once; versions
-    modified before ``since`` are left out.  Works on a table or a stream (on a
-    stream, repeated listings are removed within the micro-batch).
+    modified before ``since`` are left out.  Works on a table or a stream; on a
+    stream a repeated listing is recognised while it trails the first by less
+    than ``dedup_delay`` of modification time, which bounds the state.
     """
     lines = _since_filter(file_lines, "file_modified", since).select(*LINE_KEY, "line")
-    # copies of a listed line are exact, so distinct rows are distinct lines (a hash aggregate)
-    lines = lines.dropDuplicates(LINE_KEY) if lines.isStreaming else lines.distinct()
+    if lines.isStreaming:
+        lines = lines.withWatermark("file_modified", dedup_delay).dropDuplicatesWithinWatermark(LINE_KEY)
+    else:
+        # copies of a listed line are exact, so distinct rows are distinct lines (a hash aggregate)
+        lines = lines.distinct()
     return lines.select(
         "file_path",
         "line_no",
