@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 from wordstream.functions.text import SPACE, split_words
 
 
+def spread_narrow(lines: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than the cluster has cores.
+
+    A file stored as one row group is scanned by one task; splitting its text
+    there would put every word of it on that task.  Lines are far smaller than
+    the words they explode into, so they are re-partitioned first.  Wide
+    inputs and streams are returned as they are.  Use it where a scan feeds
+    the split directly; after a shuffle the input is already spread.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def tokenize(
     lines: DataFrame,
     mode: str = SPACE,

@@ -17,7 +17,7 @@ from wordstream.operators.generate import pool_table, pooled_draws, rejected_fee
 from wordstream.operators.generate import pooled_messages as _generate
 from wordstream.operators.joins import broadcast_if_small
 from wordstream.operators.stats import batch_stats
-from wordstream.operators.tokenize import tokenize
+from wordstream.operators.tokenize import spread_narrow, tokenize
 from wordstream.operators.topk import top_k
 from wordstream.plans.sql_common import MESSAGE_WORDS_CTE, split_whitespace
 from wordstream.sources.messages import message_stream_lines as _timed_messages
@@ -31,7 +31,7 @@ def message_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_words(spark: SparkSession, data_dir: str, with_pos: bool = False) -> DataFrame:
-    return tokenize(message_lines(spark, data_dir), WHITESPACE, with_pos=with_pos)
+    return tokenize(spread_narrow(message_lines(spark, data_dir)), WHITESPACE, with_pos=with_pos)
 
 
 def message_stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
