@@ -67,12 +67,15 @@ class FactorMachine:
 
 def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Hashes of the terms that enough texts have and whose share of toxic texts is off the common one."""
-    every = np.concatenate([np.zeros(0, np.int64), *texts])
-    hashes, place, seen = np.unique(every, return_inverse=True, return_counts=True)
-    toxic = np.bincount(place, np.repeat(labels, [len(t) for t in texts]), len(hashes))
+    hashes, seen = np.unique(np.concatenate([np.zeros(0, np.int64), *texts]), return_counts=True)
+    hashes, seen = hashes[seen >= MIN_TEXTS], seen[seen >= MIN_TEXTS]
+    toxic = np.zeros(len(hashes))
+    for text in (text for text, label in zip(texts, labels) if label):
+        at = np.searchsorted(hashes, text)
+        toxic[at[np.isin(text, hashes, assume_unique=True)]] += 1
     share = labels.mean() if len(labels) else 0.0
     off = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    return hashes[(seen >= MIN_TEXTS) & (off >= MIN_ERRORS)]
+    return hashes[off >= MIN_ERRORS]
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, *, epochs: int = 20, rate: float = 0.1, decay: float = 1e-4, seed: int = 5) -> FactorMachine:
