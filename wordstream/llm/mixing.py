@@ -73,7 +73,12 @@ def source_targets(
     )
 
 
-def source_cuts(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+def per_source(table: DataFrame, sources: int) -> DataFrame:
+    """``table``, which has a row per source, marked for broadcast if the sources are few enough."""
+    return F.broadcast(table) if sources <= BROADCAST_SOURCES else table
+
+
+def source_cuts(keyed: DataFrame, targets: DataFrame, sources: int) -> DataFrame:
     """Per source: complete epochs, and the last (key, id, size) that the fractional epoch takes.
 
     ``keyed`` has source, id, size and key.  The document in which the budget
@@ -100,7 +105,7 @@ def source_cuts(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     order = Window.partitionBy("s.source").orderBy("key", "id", "size")
     inside = (
         sliced.alias("s")
-        .join(last.alias("t"), same & (F.col("s.slice") == F.col("t.slice")))
+        .join(per_source(last, sources).alias("t"), same & (F.col("s.slice") == F.col("t.slice")))
         .withColumn("upto", F.col("before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("upto") <= F.col("budget"))
         .groupBy(F.col("s.source").alias("source"))
@@ -118,7 +123,7 @@ def source_cuts(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     off = F.abs(F.col("gap") - F.col("s.size"))
     filler = (
         sliced.alias("s")
-        .join(cuts.alias("t"), same)
+        .join(per_source(cuts, sources).alias("t"), same)
         .where((F.col("s.slice") >= F.col("t.slice")) & (off < F.col("gap")))
         .where(F.col("inside").isNull() | (F.col("s.slice") > F.col("t.slice")) | (document > F.col("inside")))
         .groupBy(F.col("s.source").alias("source"))
@@ -153,10 +158,9 @@ def mix_sources(
         "mix-keys",
     )
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = stage(source_cuts(keyed, source_targets(sizes, weights, share, max_epochs)), "mix-cuts")
-    if cuts.count() <= BROADCAST_SOURCES:
-        cuts = F.broadcast(cuts)
-    cuts = cuts.select(F.struct("*").alias("_cut"))
+    targets = stage(source_targets(sizes, weights, share, max_epochs), "mix-targets")
+    sources = targets.count()
+    cuts = per_source(stage(source_cuts(keyed, targets, sources), "mix-cuts").select(F.struct("*").alias("_cut")), sources)
     document = F.struct(F.col("_key").alias("key"), F.col(id_col).alias("id"), F.col("size"))
     taken_part = (
         F.col("_cut.slice").isNull()
