@@ -93,9 +93,11 @@ def spelled_words(host: Column, path: Column) -> Column:
 def fit_words(parsed: DataFrame, extra: Sequence[str] = (*UNWANTED, *COMMON)) -> WordModel:
     """Unigram model of the words in ``parsed`` (host, path), with each word of ``extra`` seen once more.
 
-    Counts cover all rows.  The words collected are at most ``1 / LEAST_SHARE``.
+    Counts cover all rows.  Parts of host names without a hyphen are left out, as
+    they may be words run together.  The words collected are at most ``1 / LEAST_SHARE``.
     """
-    counts = parsed.select(F.explode(spelled_words(F.col("host"), F.col("path"))).alias("word")).groupBy("word").count()
+    hyphenated = F.regexp_replace("host", r"(^|\.)[^.-]+(?=\.|$)", "$1")
+    counts = parsed.select(F.explode(spelled_words(hyphenated, F.col("path"))).alias("word")).groupBy("word").count()
     total = counts.agg(F.sum("count")).first()[0] or 0
     kept = counts.where((F.length("word") <= LONGEST) & (F.col("count") >= total * LEAST_SHARE)).toPandas()
     seen = dict(zip(kept["word"], kept["count"].astype(float)))
