@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "kafka_records",
+    "kafka_arrivals",
     "file_lines",
     "corpus_files",
     "actor_messages",

@@ -159,3 +159,19 @@ def test_invalid_utf8_decodes_per_subpart(spark):
     assert [r.ok for r in rows] == [False, False, True, True, True, False]
     assert [r.n for r in rows][:2] == [1, 3]
     assert rows[5].n == 1
+
+
+def test_genuine_replacement_characters_are_not_ill_formed(spark):
+    from wordstream.functions.text import count_replacements
+
+    rows = [(b"a\xffb\xef\xbf\xbd",), (b"\xef\xbf\xbd",), (b"\xff\xfe",), (None,)]
+    df = spark.createDataFrame(rows, "value binary")
+    assert [r[0] for r in df.select(count_replacements("value")).collect()] == [1, 0, 2, None]
+
+
+def test_a_load_of_no_messages_has_no_rows(spark):
+    from pyspark.sql import functions as F
+
+    from wordstream.operators.generate import expand_ids
+
+    assert expand_ids(spark.createDataFrame([("f", 0), ("g", 2)], "feeder string, n long"), F.col("n")).count() == 2

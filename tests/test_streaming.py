@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from wordstream.functions.text import RECORD_SEPARATOR
-from wordstream.operators.counts import batch_counts
 from wordstream.operators.run_metrics import merge_reports
 from wordstream.operators.tokenize import tokenize
 from wordstream.plans.file_jobs import read_pair_text
@@ -170,22 +169,75 @@ def test_kafka_job_counts_each_offset_once(spark, scratch):
     assert _pairs(spark, out, RECORD_SEPARATOR) == {2000: {"a": 1, "b": 1, "a\nb": 1, "c": 1, "�": 1}, 4000: {"": 1}}
 
 
-def test_print_mode_shows_first_pairs(spark, scratch):
+def test_print_mode_shows_full_counts_of_the_first_words(spark, scratch, capsys):
     run = os.path.join(scratch, "print")
     inbox = os.path.join(run, "in")
-    _drop(inbox, "m0", _lines_table([(0, "b a c d e f g h i j k l")]), 0)
-    printed: list[str] = []
-    from wordstream.streaming.sinks import BatchCountSink
-
-    stream = spark.readStream.schema("ts timestamp, line string").parquet(inbox)
-    sink = BatchCountSink(0, out=printed.append)
-    q = stream.writeStream.foreachBatch(
-        lambda df, epoch: sink(batch_counts(tokenize(df), 2000), epoch)
-    ).option("checkpointLocation", os.path.join(run, "ckpt")).trigger(availableNow=True).start()
-    q.awaitTermination()
-    pairs = [p for p in printed if p.startswith("(")]
-    assert pairs == [f"({w},1)" for w in "abcdefghij"]
-    assert any(p.startswith("Time: 2000") for p in printed)
+
+    def start():
+        stream = spark.readStream.schema("ts timestamp, line string").parquet(inbox)
+        return jobs.file_word_count(stream, 0, os.path.join(run, "ckpt"), trigger={"availableNow": True})
+
+    _drop(inbox, "m0", _lines_table([(0, "a a b"), (1, "a c d e f g h i j k l")]), 0)
+    start().awaitTermination()
+    first = capsys.readouterr().out.splitlines()
+    assert [p for p in first if p.startswith("(")] == ["(a,3)", *(f"({w},1)" for w in "bcdefghij")]
+    assert "Time: 2000 ms" in first
+    _drop(inbox, "m1", _lines_table([(1, "a b")]), 1)  # the same batch goes on in a later micro-batch
+    start().awaitTermination()
+    assert [p for p in capsys.readouterr().out.splitlines() if p.startswith("(")][:2] == ["(a,4)", "(b,2)"]
+
+
+def test_a_file_version_that_lands_hours_late_is_counted(spark, scratch):
+    run = os.path.join(scratch, "late-file")
+    inbox = os.path.join(run, "in")
+    base = dt.datetime(2024, 3, 4, 12, tzinfo=dt.timezone.utc)
+    schema = "file_path string, line_no long, ts timestamp, line string"
+    for n, (hours, line) in enumerate([(0, "new"), (-5, "old old"), (-5, "old old")]):
+        rows = {"file_path": ["/l/a"], "line_no": [0], "ts": pa.array([base + dt.timedelta(hours=hours)], pa.timestamp("us", tz="UTC")), "line": [line]}
+        _drop(inbox, f"f{n}", pa.table(rows), n)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    jobs.file_word_count(stream, 1, os.path.join(run, "ckpt"), os.path.join(run, "out"), trigger={"availableNow": True}).awaitTermination()
+    late = int((base - dt.timedelta(hours=5)).timestamp() * 1000)
+    assert _pairs(spark, os.path.join(run, "out")) == {late + 2000: {"old": 2}, int(base.timestamp() * 1000) + 2000: {"new": 1}}
+
+
+def test_both_modes_of_the_text_stream_give_the_same_lines(spark, scratch):
+    from wordstream.sources.files import read_text_stream
+
+    inbox = os.path.join(scratch, "line-ends")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "doc"), "wb") as f:  # made-up text with a byte-order mark, CR LF and a lone CR
+        f.write("\ufeffa b\r\na c\rd\n\ne".encode())
+    got = []
+    for name, numbered in (("plain", False), ("numbered", True)):
+        stream = read_text_stream(spark, inbox, with_line_no=numbered).select("line")
+        stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        got.append(sorted(r.line for r in spark.table(name).collect()))
+    assert got[0] == got[1] and "a c\rd" in got[0]
+
+
+def test_restarted_jobs_save_what_one_run_saves(spark, small_dir):
+    from wordstream.plans import file_jobs, live_runs
+
+    got = live_runs.file_word_count_restart(spark, small_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, file_jobs.file_word_count(spark, small_dir).collect()))
+    sums = {r.source: r.n for r in live_runs.arrival_time_word_count(spark, small_dir).groupBy("source").agg({"cnt": "sum"}).toDF("source", "n").collect()}
+    from wordstream.plans import kafka_jobs, message_jobs
+
+    total = lambda df: df.agg({"cnt": "sum"}).first()[0]
+    assert sums == {
+        "kafka": total(kafka_jobs.kafka_word_count(spark, small_dir)),
+        "files": total(file_jobs.file_word_count(spark, small_dir)),
+        "messages": total(message_jobs.message_word_count(spark, small_dir)),
+    }
+
+
+def test_records_out_of_offset_order_all_count_after_a_restart(spark, odd_dir):
+    from wordstream.plans import kafka_jobs, live_runs
+
+    got = live_runs.kafka_word_count_restart(spark, odd_dir)
+    want = kafka_jobs.kafka_word_count(spark, odd_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_metrics_upsert_fills_nulls_without_new_rows(spark, scratch):

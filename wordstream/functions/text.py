@@ -43,14 +43,14 @@ def is_valid_utf8(value: Column | str) -> Column:
 def count_replacements(value: Column | str) -> Column:
     """How many U+FFFD characters the lenient decode introduces into ``value``.
 
-    Only meaningful on values that are not valid UTF-8; a valid value that
-    already holds U+FFFD keeps those characters, so the count subtracts them.
+    Genuine U+FFFD characters, which are well-formed in the raw bytes, do not count.
     """
-    v = _col(value)
-    decoded = decode_lenient(v)
-    fffd = "�"
-    introduced = F.length(decoded) - F.length(F.replace(decoded, F.lit(fffd), F.lit("")))
-    return introduced.cast("long")
+    raw = _col(value).cast("string")
+    mark = F.lit("\ufffd")
+    decoded = decode_lenient(value)
+    introduced = F.octet_length(decoded) - F.octet_length(F.replace(decoded, mark, F.lit("")))
+    genuine = F.octet_length(raw) - F.octet_length(F.replace(raw, mark, F.lit("")))
+    return ((introduced - genuine) / 3).cast("long")
 
 
 def split_space(line: Column | str) -> Column:

@@ -33,7 +33,7 @@ def expand_ids(df: DataFrame, n: Column, chunk: int = CHUNK_ROWS) -> DataFrame:
     holds more than ``chunk`` ids of one row at a time.
     """
     n_chunks = F.ceil(n / F.lit(chunk)).cast("long")
-    chunks = df.withColumn("_n", n.cast("long")).withColumn(
+    chunks = df.withColumn("_n", n.cast("long")).where(F.col("_n") > 0).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1))
     )
     chunks = chunks.repartition("_chunk", *[c for c in df.columns if c in ("feeder",)])

@@ -50,7 +50,7 @@ def preview(counts: DataFrame, n: int = 10, group: Sequence[str] = ("batch_ms",)
 
 def show_batches(counts: DataFrame, n: int = 10, out=print) -> None:
     """Print each batch's first ``n`` pairs under a header with its time, as a console sink does."""
-    rows = preview(counts, n).orderBy("batch_ms", "pos").collect()
+    rows = preview(counts, n).orderBy("batch_ms", "pos").toLocalIterator()
     current = None
     for row in rows:
         if row["batch_ms"] != current:

@@ -49,8 +49,8 @@ def kafka_invalid_utf8_quarantine(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Append quarantined rows to a Parquet table for inspection."""
-    rows.write.mode("append").parquet(path)
+    """Write quarantined rows as a Parquet table for inspection; a repeated run replaces its table."""
+    rows.write.mode("overwrite").parquet(path)
 
 
 KAFKA_INVALID_UTF8_QUARANTINE_SQL = f"""WITH {KAFKA_LINES_CTE}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wordstream.functions.text import SPACE, word_count
 from wordstream.functions.timing import batch_end_ms
@@ -29,7 +30,7 @@ from wordstream.operators.windows import (
 )
 from wordstream.plans.sql_common import KAFKA_LINES_CTE, KAFKA_WORDS_CTE
 from wordstream.sources.kafka import dedup_records, message_values
-from wordstream.sources.tables import kafka_records
+from wordstream.sources.tables import kafka_arrivals, kafka_records
 
 BATCH_MS = 2_000
 WINDOW_MS = 6_000
@@ -173,6 +174,43 @@ def dense_incremental_counts(
     return _dense(changes, slide_ms)
 
 
+def kafka_late_window_count(spark: SparkSession, data_dir: str, delay_ms: int = 30_000) -> DataFrame:
+    """Sliding-window counts without the words that arrived after the watermark had passed their window.
+
+    Records arrive in batches of ``BATCH_MS``.  A batch's watermark is the latest
+    record time of all earlier batches less ``delay_ms``.  A late word still counts
+    in those of its windows that end after the watermark.
+    """
+    keys = ["topic", "partition", "offset"]
+    arrived = kafka_arrivals(spark, data_dir).groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
+    lines = kafka_lines(spark, data_dir).join(arrived, keys).select(
+        "ts", "line", F.floor(F.unix_millis("arrived_at") / BATCH_MS).alias("batch")
+    )
+    # latest time before each batch: within its hour, then over the hours before
+    latest = lines.groupBy("batch").agg(F.max(F.unix_millis("ts")).alias("high")).withColumn("hour", F.floor(F.col("batch") * BATCH_MS / 3_600_000))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    hours = latest.groupBy("hour").agg(F.max("high").alias("high")).select("hour", F.max("high").over(earlier.orderBy("hour")).alias("before"))
+    within = F.max("high").over(Window.partitionBy("hour").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1))
+    marks = latest.withColumn("within", within).join(hours, "hour").select("batch", (F.greatest("within", "before") - delay_ms).alias("mark"))
+    words = tokenize(lines.join(marks, "batch").select("ts", "line", "mark"), SPACE)
+    pane = batch_end_ms("ts", BATCH_MS)
+    first_open = F.coalesce((F.floor(F.col("mark") / BATCH_MS) + 1) * BATCH_MS, pane)
+    counted = words.select("word", pane.alias("pane"), F.greatest(pane, first_open).alias("first")).where(F.col("first") < F.col("pane") + WINDOW_MS)
+    partial = counted.groupBy("pane", "first", "word").count()
+    ends = F.sequence("first", F.col("pane") + WINDOW_MS - BATCH_MS, F.lit(BATCH_MS).cast("long"))
+    return partial.select(F.explode(ends).alias("batch_ms"), "word", "count").groupBy("batch_ms", "word").agg(F.sum("count").alias("cnt"))
+
+
+KAFKA_LATE_WINDOW_COUNT_SQL = f"""WITH {KAFKA_WORDS_CTE},
+a AS (SELECT topic, partition, "offset", min(arrived_at) AS arrived_at FROM kafka_arrivals GROUP BY ALL),
+l AS (SELECT topic, partition, "offset", epoch_us(ts) // 1000 AS t, epoch_us(arrived_at) // 1000 // 2000 AS b
+      FROM kafka_lines JOIN a USING (topic, partition, "offset")),
+m AS (SELECT b, max(max(t)) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30000 AS mark FROM l GROUP BY b),
+w AS (SELECT word, t, mark FROM kafka_words JOIN l USING (topic, partition, "offset") JOIN m USING (b))
+SELECT (t // 2000 + 1 + i) * 2000 AS batch_ms, word, count(*) AS cnt FROM w, range(3) r(i)
+WHERE mark IS NULL OR (t // 2000 + 1 + i) * 2000 > mark GROUP BY 1, 2"""
+
+
 def kafka_top_k(spark: SparkSession, data_dir: str, k: int = 10, interval_ms: int = BATCH_MS) -> DataFrame:
     """The ``k`` most frequent words of each batch."""
     return top_k(kafka_word_count(spark, data_dir, interval_ms=interval_ms), k).select(

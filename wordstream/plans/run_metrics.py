@@ -101,10 +101,10 @@ def run_argument_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_invalid_runs(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Append the runs that fail validation, with their reason, to a quarantine table."""
+    """Write the runs that fail validation, with their reason, as a table; a repeated run replaces it."""
     runs = stream_runs(spark, data_dir)
     checked = RM.validate_arguments(runs).where(~F.col("valid"))
-    runs.join(checked.select("run_id", "reason"), "run_id").write.mode("append").parquet(path)
+    runs.join(checked.select("run_id", "reason"), "run_id").write.mode("overwrite").parquet(path)
 
 
 _POS = r"regexp_full_match(coalesce(a[{i}], ''), '[0-9]*[1-9][0-9]*')"

@@ -26,17 +26,17 @@ def _since_filter(df: DataFrame, ts_col: str, since) -> DataFrame:
     return df.where(F.unix_micros(F.col(ts_col)) >= F.lit(micros))
 
 
-def text_stream_lines(file_lines: DataFrame, since=None, dedup_delay: str = "1 hour") -> DataFrame:
+def text_stream_lines(file_lines: DataFrame, since=None) -> DataFrame:
     """Timed lines of landed files: ``file_path, line_no, ts, line``, each version once.
 
     Rows repeated with equal path, time and line number appear once; versions
-    modified before ``since`` are left out.  Works on a table or a stream; on a
-    stream a repeated listing is recognised while it trails the first by less
-    than ``dedup_delay`` of modification time, which bounds the state.
+    modified before ``since`` are left out.  Works on a table or a stream; a stream
+    keeps the keys of all lines as state, so that late versions are never dropped.
+    The live file job keeps ranges of line numbers instead.
     """
     lines = _since_filter(file_lines, "file_modified", since).select(*LINE_KEY, "line")
     if lines.isStreaming:
-        lines = lines.withWatermark("file_modified", dedup_delay).dropDuplicatesWithinWatermark(LINE_KEY)
+        lines = lines.dropDuplicates(LINE_KEY)
     else:
         # copies of a listed line are exact, so distinct rows are distinct lines (a hash aggregate)
         lines = lines.distinct()
@@ -68,7 +68,8 @@ def read_text_stream(spark: SparkSession, folder: str, since=None, with_line_no:
             F.posexplode(F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "\n", -1))),
         ).select("file_path", "ts", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("line"))
     else:
-        lines = reader.load(folder).select(
+        # only LF ends a line: a CR, alone or before the LF, stays in the text
+        lines = reader.option("lineSep", "\n").load(folder).select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("ts"),
             F.col("value").alias("line"),

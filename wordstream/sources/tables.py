@@ -32,6 +32,16 @@ KAFKA_RECORDS = StructType(
     ]
 )
 
+KAFKA_ARRIVALS = StructType(
+    [
+        StructField("delivery_id", LongType()),
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("arrived_at", TimestampType()),
+    ]
+)
+
 FILE_LINES = StructType(
     [
         StructField("file_path", StringType()),
@@ -91,6 +101,7 @@ BATCH_REPORTS = StructType(
 
 SCHEMAS: dict[str, StructType] = {
     "kafka_records": KAFKA_RECORDS,
+    "kafka_arrivals": KAFKA_ARRIVALS,
     "file_lines": FILE_LINES,
     "corpus_files": CORPUS_FILES,
     "actor_messages": ACTOR_MESSAGES,
@@ -128,6 +139,10 @@ def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kafka_records")
 
 
+def kafka_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "kafka_arrivals")
+
+
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_lines")
 

@@ -43,7 +43,7 @@ def parser() -> argparse.ArgumentParser:
         q.add_argument("--interval", type=_positive_int, default=2, help="batch interval in seconds")
         q.add_argument("--flag", type=int, required=True, help="0 print each batch, 1 save each batch")
         q.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
-        q.add_argument("--output", help="folder of saved batches (needed to save, and by the Kafka job)")
+        q.add_argument("--output", help="folder of saved batches (needed to save)")
 
     f = sub.add_parser("file-word-count", help="words of files landing in a folder")
     f.add_argument("--folder", required=True)
@@ -72,8 +72,6 @@ def start(spark: SparkSession, args: argparse.Namespace):
         lines = read_text_stream(spark, args.folder, since=args.since)
         return jobs.file_word_count(lines, flag, args.checkpoint, args.output, interval_ms, trigger)
     if args.job == "kafka-word-count":
-        if not args.output:
-            raise ValueError("the Kafka job keeps its consumed offsets beside --output; give one")
         records = read_kafka_stream(spark, args.servers, args.topics, args.group_prefix, args.min_partitions)
         return jobs.kafka_word_count(records, flag, args.checkpoint, args.output, None, interval_ms, trigger)
     messages = read_message_stream(spark, args.table, ACTOR_MESSAGES)
