@@ -18,6 +18,7 @@ CASES = [
     ("kafka_word_count", K.kafka_word_count, K.KAFKA_WORD_COUNT_SQL),
     ("kafka_windowed_word_count", K.kafka_windowed_word_count, K.KAFKA_WINDOWED_WORD_COUNT_SQL),
     ("kafka_incremental_window_count", K.kafka_incremental_window_count, K.KAFKA_INCREMENTAL_WINDOW_COUNT_SQL),
+    ("kafka_late_window_count", K.kafka_late_window_count, K.KAFKA_LATE_WINDOW_COUNT_SQL),
     ("kafka_top_k", K.kafka_top_k, K.KAFKA_TOP_K_SQL),
     ("kafka_window_top_k", K.kafka_window_top_k, K.KAFKA_WINDOW_TOP_K_SQL),
     ("hourly_word_counts_by_topic", K.hourly_word_counts_by_topic, K.HOURLY_WORD_COUNTS_BY_TOPIC_SQL),
@@ -36,7 +37,7 @@ def test_matches_sql(spark, sf_dir, name, query, sql):
     assert_same_rows(got, want, name)
 
 
-@pytest.mark.parametrize("name,query,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_rows(spark, odd_dir, name, query, sql):
     got = rows_of_spark(query(spark, odd_dir))
     want = rows_of_duck(duck(odd_dir), sql)

@@ -250,11 +250,11 @@ def file_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = file_lines(spark, data_dir)
     per_line = raw.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")
+        F.count(F.lit(1)).alias("copies"), F.max(F.length("line")).alias("chars")
     )
     versions = per_line.groupBy("file_path", "file_modified").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.length("line")).cast("long").alias("n_chars"),
+        F.sum("chars").cast("long").alias("n_chars"),
         (F.max("copies") > 1).alias("listed_twice"),
     )
     by_path = Window.partitionBy("file_path").orderBy("file_modified")

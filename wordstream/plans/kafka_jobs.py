@@ -277,12 +277,10 @@ def write_hourly_word_counts(counts: DataFrame, path: str) -> None:
 def first_seen_words(spark: SparkSession, data_dir: str, interval_ms: int = BATCH_MS) -> DataFrame:
     """Each word's first batch and its count there.
 
-    ``min`` of ``struct(batch_ms, cnt)`` picks the earliest batch together with
-    its count in one mergeable aggregate, so it is partial before the shuffle.
+    Both are fixed-width, so they aggregate by hash and partly before the shuffle.
     """
     counts = kafka_word_count(spark, data_dir, interval_ms=interval_ms)
-    first = counts.groupBy("word").agg(F.min(F.struct("batch_ms", "cnt")).alias("f"))
-    return first.select("word", F.col("f.batch_ms").alias("first_batch_ms"), F.col("f.cnt").alias("cnt"))
+    return counts.groupBy("word").agg(F.min("batch_ms").alias("first_batch_ms"), F.min_by("cnt", "batch_ms").alias("cnt"))
 
 
 FIRST_SEEN_WORDS_SQL = f"""WITH {KAFKA_WORDS_CTE},
