@@ -54,27 +54,19 @@ def read_text_stream(spark: SparkSession, folder: str, since=None, with_line_no:
     The text source has a fixed one-column schema, so nothing is inferred.  A
     line's time is its file's modification time.  The source keeps a log of the
     files it has taken in its checkpoint, so after a restart only new files are
-    read.  With ``with_line_no`` each file is read whole and split at LF, which
-    numbers its lines (a final LF adds no empty line).
+    read.  Each file is read whole and split at LF (a final LF adds no empty
+    line): Spark's line reader would drop a byte-order mark, which belongs to the
+    first word.  A file of 2 GB or more stops the stream with an error.
     """
-    reader = spark.readStream.format("text")
-    if with_line_no:
-        raw = reader.option("wholetext", "true").load(folder)
-        body = F.col("value")
-        trimmed = F.when(body.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(body)
-        lines = raw.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("ts"),
-            F.posexplode(F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "\n", -1))),
-        ).select("file_path", "ts", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("line"))
-    else:
-        # only LF ends a line: a CR, alone or before the LF, stays in the text
-        lines = reader.option("lineSep", "\n").load(folder).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("ts"),
-            F.col("value").alias("line"),
-        )
-    return _since_filter(lines, "ts", since)
+    raw = spark.readStream.format("text").option("wholetext", "true").load(folder)
+    body = F.col("value")
+    trimmed = F.when(body.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(body)
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("ts"),
+        F.posexplode(F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "\n", -1))),
+    ).select("file_path", "ts", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("line"))
+    return _since_filter(lines if with_line_no else lines.drop("line_no"), "ts", since)
 
 
 def corpus_lines(corpus: DataFrame) -> DataFrame:
