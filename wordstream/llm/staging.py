@@ -8,17 +8,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, else its warehouse folder."""
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return folder.rstrip("/")
+from wordstream.sources.folders import shared_folder
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
