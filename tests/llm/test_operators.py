@@ -140,10 +140,10 @@ def test_repetition_measures_by_brute_force():
 
 def test_language_scores(spark, odd, empty):
     texts = odd.select("doc_id", "text")
-    model = context_mixing.fit(texts, id_col="doc_id")
+    model = context_mixing.fit(texts)
     got = context_mixing.score_texts(texts, model, id_col="doc_id").toPandas()
     assert len(got) == len(ODD) and (got["n_known"] == got["n_tokens"]).all() and (got["score"] < 0).all()
-    assert context_mixing.score_texts(empty, context_mixing.fit(empty, id_col="doc_id"), id_col="doc_id").count() == 0
+    assert context_mixing.score_texts(empty, context_mixing.fit(empty), id_col="doc_id").count() == 0
     x = np.array([1e-3, 0.5, 1, 5, 40.5])
     from math import lgamma, log
 
