@@ -48,11 +48,14 @@ def preview(counts: DataFrame, n: int = 10, group: Sequence[str] = ("batch_ms",)
     return ranked.where(F.col(pos_col) <= n).withColumn(pos_col, F.col(pos_col).cast("long"))
 
 
-def show_batches(counts: DataFrame, n: int = 10, out=print) -> None:
-    """Print each batch's first ``n`` pairs under a header with its time, as a console sink does."""
-    rows = preview(counts, n).orderBy("batch_ms", "pos").toLocalIterator()
+def show_batches(counts: DataFrame, n: int = 10, out=print, by_rank: bool = False) -> None:
+    """Print each batch's first ``n`` pairs under a header with its time, as a console sink does.
+
+    Pairs are in word order, or with ``by_rank`` in the order of the column ``rnk``.
+    """
+    ordered = counts.orderBy("batch_ms", "rnk") if by_rank else preview(counts, n).orderBy("batch_ms", "pos")
     current = None
-    for row in rows:
+    for row in ordered.toLocalIterator():
         if row["batch_ms"] != current:
             current = row["batch_ms"]
             out("-------------------------------------------")

@@ -48,6 +48,7 @@ def parser() -> argparse.ArgumentParser:
     f = sub.add_parser("file-word-count", help="words of files landing in a folder")
     f.add_argument("--folder", required=True)
     f.add_argument("--since", help="skip files modified before this ISO time")
+    f.add_argument("--top", type=_positive_int, help="only the most frequent words of each batch")
     common(f)
 
     k = sub.add_parser("kafka-word-count", help="words of Kafka message values")
@@ -55,6 +56,8 @@ def parser() -> argparse.ArgumentParser:
     k.add_argument("--topics", required=True, help="comma-separated topics; a repeated name counts once")
     k.add_argument("--group-prefix")
     k.add_argument("--min-partitions", type=_positive_int)
+    k.add_argument("--window", type=_positive_int, help="count over windows of this many seconds, sliding by the interval")
+    k.add_argument("--top", type=_positive_int, help="only the most frequent words of each batch")
     common(k)
 
     m = sub.add_parser("message-word-count", help="whitespace-separated words of an appended message table")
@@ -70,10 +73,13 @@ def start(spark: SparkSession, args: argparse.Namespace):
     trigger = {"processingTime": f"{args.interval} seconds"}
     if args.job == "file-word-count":
         lines = read_text_stream(spark, args.folder, since=args.since)
-        return jobs.file_word_count(lines, flag, args.checkpoint, args.output, interval_ms, trigger)
+        return jobs.file_word_count(lines, flag, args.checkpoint, args.output, interval_ms, trigger, top=args.top)
     if args.job == "kafka-word-count":
         records = read_kafka_stream(spark, args.servers, args.topics, args.group_prefix, args.min_partitions)
-        return jobs.kafka_word_count(records, flag, args.checkpoint, args.output, None, interval_ms, trigger)
+        window_ms = seconds_to_ms(args.window) if args.window else None
+        return jobs.kafka_word_count(
+            records, flag, args.checkpoint, args.output, None, interval_ms, trigger, window_ms=window_ms, top=args.top
+        )
     messages = read_message_stream(spark, args.table, ACTOR_MESSAGES)
     return jobs.message_word_count(messages, flag, args.checkpoint, args.output, interval_ms, trigger)
 

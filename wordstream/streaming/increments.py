@@ -1,0 +1,87 @@
+"""Rows that micro-batches add to a table, kept in a bounded number of folders.
+
+A live job adds a few rows every other second.  One folder per micro-batch would
+soon make thousands for a later one to list.  Here a bucket, such as an hour, has
+``EPOCHS`` folders that micro-batches take in turn, and two for merged rows.
+Before the first micro-batch of a new turn reuses a folder, what the last turn
+added is merged, always into the folder that does not hold the newest merge.
+
+Every row carries its micro-batch number, so rows that were merged already are
+told apart, and a replayed micro-batch replaces its own rows only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: micro-batches between two merges of a bucket
+EPOCHS = 32
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+class IncrementTable:
+    """Increments by ``bucket``, a whole number that the rows carry.
+
+    ``combine`` merges rows of any micro-batches; it keeps the column ``bucket``
+    and must not depend on the order of the rows or on how often it was applied.
+    """
+
+    def __init__(self, folder: str, combine: Callable[[DataFrame], DataFrame]):
+        self.folder = folder.rstrip("/")
+        self.combine = combine
+        self.turn = -1
+        self.merged: set[int] = set()
+
+    def _rows(self, spark: SparkSession, buckets: Iterable[int]) -> DataFrame | None:
+        """Rows that count, with their ``epoch``, and the folder of the newest merge as ``newest``."""
+        paths = [p for p in (f"{self.folder}/bucket={b}" for b in buckets) if path_exists(spark, p)]
+        if not paths:
+            return None
+        rows = spark.read.option("basePath", self.folder).parquet(*paths)
+        newest = rows.where(F.col("slot") >= EPOCHS).groupBy("bucket").agg(F.max(F.struct("epoch", "slot")).alias("newest"))
+        rows = rows.join(newest, "bucket", "left")
+        upto = F.coalesce("newest.epoch", F.lit(-1))
+        return rows.where(F.when(F.col("slot") >= EPOCHS, F.col("epoch") == upto).otherwise(F.col("epoch") > upto))
+
+    def read(self, spark: SparkSession, buckets: Iterable[int], before: int) -> DataFrame | None:
+        """Combined rows of ``buckets`` from micro-batches below ``before``; None if the buckets are new."""
+        rows = self._rows(spark, buckets)
+        return None if rows is None else self.combine(rows.where(F.col("epoch") < before).drop("epoch", "slot", "newest"))
+
+    def add(self, rows: DataFrame, buckets: Iterable[int], epoch: int) -> None:
+        """Store the rows of one micro-batch, all of which lie in ``buckets``."""
+        self._merge(rows.sparkSession, buckets, epoch)
+        self._write(rows.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("slot", F.lit(epoch % EPOCHS)))
+
+    def _merge(self, spark: SparkSession, buckets: Iterable[int], epoch: int) -> None:
+        turn = epoch // EPOCHS
+        if turn != self.turn:
+            self.turn, self.merged = turn, set()
+        waiting = [b for b in buckets if b not in self.merged]
+        last = turn * EPOCHS - 1
+        rows = self._rows(spark, waiting) if turn and waiting else None
+        if rows is not None:
+            old = rows.where((F.col("epoch") <= last) & (F.coalesce("newest.epoch", F.lit(-1)) < last))
+            free = F.when(F.col("newest.slot") == EPOCHS, EPOCHS + 1).otherwise(EPOCHS)
+            slots = old.groupBy("bucket").agg(F.max(free).alias("slot"))
+            merged = self.combine(old.drop("epoch", "slot", "newest")).join(slots, "bucket")
+            self._write(merged.withColumn("epoch", F.lit(last).cast("long")))
+        self.merged.update(waiting)
+
+    def _write(self, rows: DataFrame) -> None:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "slot")
+            .parquet(self.folder)
+        )
