@@ -87,3 +87,15 @@ def test_zipf_boundary_at_zero():
     v = 50
     a_sum = sum(math.log(r) for r in range(1, v + 1)) * 3
     assert solve_exponent(a_sum, 3 * v, v) == 0.0
+
+
+def test_rank_sums_equal_the_plain_sums():
+    import numpy as np
+
+    from wordstream.operators.zipf import rank_sums
+
+    for v in (1, 7, 1000, 1001, 300_000):
+        log_r = np.log(np.arange(1, v + 1))
+        for s in (0.0, 0.4, 1.0, 1.7, 6.0):
+            want = [(np.exp(-s * log_r) * log_r**j).sum() for j in range(3)]
+            assert np.allclose(rank_sums(s, v), want, rtol=1e-11, atol=1e-12)

@@ -26,22 +26,43 @@ from pyspark.sql.window import Window
 RESULT_SCHEMA = "n_words long, n_distinct long, s double"
 
 
+#: leading ranks that are summed one by one
+HEAD_RANKS = 1_000
+
+
+def rank_sums(s: float, v: int) -> np.ndarray:
+    """``sum(r^-s * ln(r)^j)`` over ranks ``1..v`` for ``j`` = 0, 1, 2.
+
+    Leading ranks are added up.  The others follow from the integral over them
+    and its end corrections (Euler-Maclaurin), so the work does not grow with ``v``.
+    """
+    powers = np.arange(3)[:, None]
+    log_r = np.log(np.arange(1, min(v, HEAD_RANKS) + 1, dtype=np.float64))
+    sums = (np.exp(-s * log_r) * log_r**powers).sum(axis=1)
+    if v <= HEAD_RANKS:
+        return sums
+    low, high = np.log(HEAD_RANKS), np.log(v)
+    nodes, weights = np.polynomial.legendre.leggauss(48)
+    u = low + (high - low) * (nodes + 1) / 2  # over the logarithm of the rank the integrand is smooth
+    integral = (np.exp((1 - s) * u) * u**powers) @ weights * (high - low) / 2
+
+    def value(log_rank: float) -> np.ndarray:
+        return np.exp(-s * log_rank) * log_rank ** powers[:, 0]
+
+    def slope(log_rank: float) -> np.ndarray:
+        falling = np.array([0.0, 1.0, 2 * log_rank])
+        return np.exp(-(s + 1) * log_rank) * (falling - s * log_rank ** powers[:, 0])
+
+    return sums + integral + (value(high) - value(low)) / 2 + (slope(high) - slope(low)) / 12
+
+
 def solve_exponent(a_sum: float, n: int, v: int, rel_tol: float = 1e-12) -> float:
     """The ``s >= 0`` maximising ``-s*A - N*ln(sum_{r<=V} r^-s)``."""
     target = a_sum / n
-    chunk = 1 << 22
 
     def mean_log_r(s: float) -> tuple[float, float]:
-        # sums over ranks 1..V in bounded chunks, so a huge vocabulary needs no huge array
-        z = s1 = s2 = 0.0
-        for start in range(1, v + 1, chunk):
-            log_r = np.log(np.arange(start, min(v, start + chunk - 1) + 1, dtype=np.float64))
-            w = np.exp(-s * log_r)
-            z += float(w.sum())
-            s1 += float((w * log_r).sum())
-            s2 += float((w * log_r * log_r).sum())
-        m1 = s1 / z
-        return m1, s2 / z - m1 * m1
+        z, s1, s2 = rank_sums(s, v)
+        return s1 / z, s2 / z - (s1 / z) ** 2
 
     m0, _ = mean_log_r(0.0)
     if m0 <= target:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wordstream.functions.text import SPACE, split_space, word_count
 from wordstream.operators.counts import count_words
-from wordstream.operators.joins import broadcast_if_small
 from wordstream.operators.sketches import approx_distinct_per_window, approx_quantiles, heavy_hitters
 from wordstream.operators.zipf import zipf_fit
 from wordstream.plans.kafka_jobs import count_words_by_topic, kafka_lines, kafka_words
@@ -59,18 +58,18 @@ def replay_kafka_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A run covers its topics from ``started_at`` (inclusive) to ``stopped_at``
     (exclusive, open if null).  The range join is cut into hour buckets: each
     run is expanded into (topic, hour) keys it covers, records join on their
-    own (topic, hour) and then check the exact span.  The run side is
-    broadcast only when its expanded size is under the bound.
+    own (topic, hour) and then check the exact span.
     """
     runs = stream_runs(spark, data_dir).where(F.col("job") == "kafka_word_count")
-    recs = dedup_records(kafka_records(spark, data_dir).select("topic", "partition", "offset", "timestamp", "value"))
+    table = kafka_records(spark, data_dir)
+    recs = dedup_records(table.select("topic", "partition", "offset", "timestamp", "value"))
     recs = recs.select(
         "topic",
         F.unix_micros("timestamp").alias("rts_us"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("line"),
     ).withColumn("hour", F.floor(F.col("rts_us") / F.lit(HOUR_US)).cast("long"))
 
-    last_us = recs.agg(F.max("rts_us")).scalar()
+    last_us = table.agg(F.max(F.unix_micros("timestamp"))).scalar()
     start_us = F.unix_micros("started_at")
     stop_us = F.unix_micros("stopped_at")
     end_us = F.coalesce(stop_us - 1, F.greatest(start_us, last_us))
@@ -86,7 +85,7 @@ def replay_kafka_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = spans.where(F.col("h0") <= F.col("h1")).select(
         "run_id", "interval_ms", "topic", "start_us", "stop_us", F.explode(F.sequence("h0", "h1")).alias("hour")
     )
-    return _replay(runs, recs, broadcast_if_small(spans))
+    return _replay(runs, recs, spans)
 
 
 def _replay(runs: DataFrame, recs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from wordstream.functions.timing import batch_end_ms, floor_to, to_ms
 from wordstream.operators.counts import batch_counts, count_words
 from wordstream.operators.generate import pool_table, pooled_draws, rejected_feeders
 from wordstream.operators.generate import pooled_messages as _generate
-from wordstream.operators.joins import broadcast_if_small
 from wordstream.operators.stats import batch_stats
 from wordstream.operators.tokenize import spread_narrow, tokenize
 from wordstream.operators.topk import top_k
@@ -97,7 +96,7 @@ FROM counts QUALIFY rnk <= 10"""
 
 def _with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     configs = feeder_configs(spark, data_dir).select("feeder", "message_bytes", "vocabulary", "messages_per_sec")
-    return actor_messages(spark, data_dir).join(broadcast_if_small(configs), "feeder", "left")
+    return actor_messages(spark, data_dir).join(configs, "feeder", "left")
 
 
 def _conforms() -> F.Column:
@@ -157,7 +156,7 @@ def feeder_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("c").cast("long").alias("peak_rate"),
     )
     configs = feeder_configs(spark, data_dir).select("feeder", F.col("messages_per_sec").alias("configured"))
-    joined = per_feeder.join(broadcast_if_small(configs), "feeder")
+    joined = per_feeder.join(configs, "feeder")
     return joined.select(
         "feeder",
         "n_messages",
@@ -229,7 +228,7 @@ def pooled_load_word_count(
     )
     pool = pool_table(configs, seed).where(F.col("line") != F.lit(""))
     pool_words = count_words(tokenize(pool, WHITESPACE, keep=["feeder", "pool_id"]), by=["feeder", "pool_id"])
-    joined = per_pool.join(broadcast_if_small(pool_words), ["feeder", "pool_id"])
+    joined = per_pool.join(pool_words, ["feeder", "pool_id"])
     return joined.groupBy("feeder", "batch_ms", "word").agg(
         F.sum(F.col("n") * F.col("cnt")).cast("long").alias("cnt")
     )
@@ -252,7 +251,7 @@ def feeder_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_words_by_feeder(spark, data_dir)
     configs = feeder_configs(spark, data_dir).select("feeder", F.explode(F.array_distinct("vocabulary")).alias("word"))
     totals = counts.groupBy("feeder").agg(F.sum("cnt").alias("total"))
-    vocab = broadcast_if_small(configs).join(totals, "feeder")
+    vocab = configs.join(totals, "feeder")
     rows = vocab.join(counts, ["feeder", "word"], "left").select(
         "feeder", "word", F.coalesce("cnt", F.lit(0)).cast("long").alias("cnt"), "total"
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.operators import run_metrics as RM
-from wordstream.operators.joins import broadcast_if_small
 from wordstream.operators.sketches import approx_quantiles
 from wordstream.plans.sql_common import MERGED_BATCHES_CTE
 from wordstream.sources.tables import batch_reports, stream_runs
@@ -17,8 +16,8 @@ def merged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs, broadcast to the batch joins when their count is within the bound."""
-    return broadcast_if_small(stream_runs(spark, data_dir))
+    """Runs, the small side of the batch joins."""
+    return stream_runs(spark, data_dir)
 
 
 def batch_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
