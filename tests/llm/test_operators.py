@@ -84,6 +84,35 @@ def test_learnt_spans_add_secrets_and_leave_prose(spark, odd, empty):
     private_data.fit_corpus(empty)
 
 
+def test_private_strings_without_digits(spark):
+    # made-up people, streets and credentials
+    texts = [
+        "We met Maria Keller at noon.",
+        "Ask Dr. Zorblat about it.",
+        "She lives in Old Mill Road since May.",
+        "password: swordfish and more",
+        "login = qwertz",
+        "The pin: 4821 is his.",
+        "The Free Software Foundation wrote the General Public License.",
+        "Rain fell. Nothing else happened, and the password is required.",
+    ]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts * 5)], DOCS)
+    model = private_data.fit_corpus(docs)
+    found = [[(k, t[a:b]) for k, a, b in private_data.all_spans(model, t)] for t in texts]
+    assert found == [
+        [("name", "Maria Keller")],
+        [("name", "Zorblat")],
+        [("name", "Old Mill Road")],
+        [("secret", "swordfish")],
+        [("secret", "qwertz")],
+        [("number", "4821")],
+        [],
+        [],
+    ]
+    masked = docs.select(private_data.mask_private(model, F.col("text"))).first()[0]
+    assert masked == "We met [name] at noon."
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = rng.normal(size=(3000, 24)) + 2 * rng.normal(size=(6, 24))[rng.integers(0, 6, 3000)]
