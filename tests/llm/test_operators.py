@@ -232,6 +232,20 @@ def test_classifiers_on_held_out_texts(spark, small_dir, odd, empty):
             assert df.select(score.alias("s")).where("s between 0 and 1").count() == df.count()
 
 
+def test_toxic_pair_of_terms_that_are_average_alone():
+    # made-up texts: a tenth is toxic, and so is a tenth of those with either word of the pair
+    source = random.Random(1)
+    texts, labels = [], []
+    for i in range(4000):
+        alpha, beta, insult = i % 10 == 0, i % 10 == 1 and i % 100 != 1 or i % 100 == 0, i % 100 in (2, 3, 4, 5, 6, 7, 8, 9, 12)
+        filler = ["f" + source.choice("abcdefgh") + source.choice("abcdefgh") for _ in range(4)]
+        texts.append(toxicity.terms(" ".join([*filler, *["alpha"] * alpha, *["beta"] * beta, *["grr"] * insult])))
+        labels.append(float(alpha and beta or insult))
+    model = toxicity.fit(texts, np.array(labels))
+    both, one, other = model.score([model.slots(toxicity.terms(text)) for text in ("alpha beta", "alpha", "beta")])
+    assert both > 0.5 > max(one, other)
+
+
 def test_chain_marginals_by_enumeration():
     from itertools import product
 

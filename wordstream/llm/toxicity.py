@@ -3,9 +3,9 @@
 A text's terms are its distinct lower-case words and their first letters, as
 32-bit hashes.  The score adds a weight for every term and, for every pair of
 terms, the product of their factor vectors, so that two terms that are harmless
-alone can count together.  Most words are rare and would only be learnt by heart;
-the machine keeps the terms whose share of toxic texts differs clearly from the
-share among all texts.
+alone can count together.  Every term that a few texts of the sample share takes
+part, whatever its own share of toxic texts; regularisation keeps the weights of
+terms that tell nothing small.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 FACTORS = 4
 PREFIXES = (4, 5)
-#: a term counts if this many texts of the sample have it, and its share of toxic ones is so many standard errors off
+#: a term counts if this many texts of the sample have it
 MIN_TEXTS = 4
-MIN_ERRORS = 3.5
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -65,27 +64,49 @@ class FactorMachine:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Hashes of the terms that enough texts have and whose share of toxic texts is off the common one."""
+def shared_terms(texts: list[np.ndarray]) -> np.ndarray:
+    """Hashes of the terms that enough texts have."""
     hashes, seen = np.unique(np.concatenate([np.zeros(0, np.int64), *texts]), return_counts=True)
-    hashes, seen = hashes[seen >= MIN_TEXTS], seen[seen >= MIN_TEXTS]
-    toxic = np.zeros(len(hashes))
-    for text in (text for text, label in zip(texts, labels) if label):
-        at = np.searchsorted(hashes, text)
-        toxic[at[np.isin(text, hashes, assume_unique=True)]] += 1
-    share = labels.mean() if len(labels) else 0.0
-    off = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    return hashes[off >= MIN_ERRORS]
+    return hashes[seen >= MIN_TEXTS]
+
 
+def pulled(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Values moved towards zero, not beyond."""
+    return np.sign(values) * np.maximum(np.abs(values) - by, 0)
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, *, epochs: int = 20, rate: float = 0.1, decay: float = 1e-4, seed: int = 5) -> FactorMachine:
-    """Minimise the logistic loss by AdaGrad over batches of 64 texts; the same texts give the same model."""
+
+def doubt(rows: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """How strongly to hold each term's own weight at zero: 1, or less the further its toxic share is off the common one."""
+    slots = np.concatenate([np.zeros(0, np.int64), *rows])
+    seen = np.bincount(slots, minlength=size)
+    toxic = np.bincount(slots, np.repeat(labels, np.fromiter(map(len, rows), np.int64, len(rows))), size)
+    share = labels.mean() if len(labels) else 0.0
+    return 1 / np.maximum((toxic - seen * share) ** 2 / np.maximum(seen * share * (1 - share), 1e-9), 1.0)
+
+
+def fit(
+    texts: list[np.ndarray],
+    labels: np.ndarray,
+    *,
+    epochs: int = 20,
+    rate: float = 0.1,
+    decay: float = 1e-4,
+    sparse: float = 0.03,
+    sparse_factors: float = 1e-3,
+    seed: int = 5,
+) -> FactorMachine:
+    """Minimise the logistic loss by AdaGrad over batches of 64 texts; the same texts give the same model.
+
+    Absolute penalties pull weights and factors to zero: factors all alike, a
+    term's own weight by its ``doubt``.
+    """
     random = np.random.default_rng(seed)
     share = np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3)
-    vocabulary = telling_terms(texts, labels)
+    vocabulary = shared_terms(texts)
     size = len(vocabulary)
     model = FactorMachine(vocabulary, float(np.log(share / (1 - share))), np.zeros(size), random.normal(0, 0.01, (size, FACTORS)))
     rows = [model.slots(text) for text in texts]
+    penalty = sparse * doubt(rows, labels, size)
     seen_w, seen_v, seen_b = np.full(size, 1e-6), np.full((size, FACTORS), 1e-2), 1.0
     for _ in range(epochs):
         order = random.permutation(len(rows))
@@ -100,8 +121,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, *, epochs: int = 20, rate:
                 continue
             slots, row = np.concatenate(some), np.repeat(np.arange(len(some)), counts)
             v = model.factors[slots]
-            sums = np.zeros((len(some), FACTORS))
-            np.add.at(sums, row, v)
+            sums = np.column_stack([np.bincount(row, v[:, k], len(some)) for k in range(FACTORS)])
             unique, place = np.unique(slots, return_inverse=True)
             scale = error[row] / np.sqrt(np.maximum(counts, 1))[row]
             gw = np.bincount(place, scale, len(unique)) + decay * model.weights[unique]
@@ -109,8 +129,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, *, epochs: int = 20, rate:
             gv += decay * model.factors[unique]
             seen_w[unique] += gw**2
             seen_v[unique] += gv**2
-            model.weights[unique] -= rate * gw / np.sqrt(seen_w[unique])
-            model.factors[unique] -= 0.2 * rate * gv / np.sqrt(seen_v[unique])
+            step_w, step_v = rate / np.sqrt(seen_w[unique]), 0.5 * rate / np.sqrt(seen_v[unique])
+            model.weights[unique] = pulled(model.weights[unique] - step_w * gw, step_w * penalty[unique])
+            model.factors[unique] = pulled(model.factors[unique] - step_v * gv, step_v * sparse_factors)
     return model
 
 
