@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.llm import (
+    collocations,
     context_mixing,
+    hard_negatives,
     line_quality,
     mixing,
     neighbours,
     packing,
     private_data,
     repetition,
+    sharding,
     shingle_join,
     toxicity,
     url_filter,
 )
+from wordstream.llm.staging import stage
 from wordstream.llm.training import labelled_sample
 from wordstream.llm.words import fold, word_count
 
@@ -143,3 +147,30 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "bits_per_byte",
     )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, data_dir, "documents").select("lang", "text"), max_words=3, least=10, top=2000)
+
+
+SHARDS = 24
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt to 24 shards with the same mixture of sources and as many rows."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 8).cast("long").alias("size")
+    # texts are read once; only their sizes and checksums are dealt
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", size, F.crc32(text.cast("binary")).alias("text_crc32"))
+    dealt = sharding.interleave_sources(stage(docs, "shard-sizes"), SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; every seventh label is moved on by one, as if mislabelled."""
+    vectors = read(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    rows = vectors.select("vec_id", label.alias("label"), whole.alias("embedding"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 50 == 0, positives=5, negatives=3, low_percent=50, high_percent=95)
