@@ -96,30 +96,31 @@ class CoverTree:
         """
         low, high = windows.T
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(windows)
-        worst = low.astype(np.float64)
+        worst, highest = low.copy(), high.max()
         length = float(np.sqrt((query.astype(np.float64) ** 2).sum()))
         floor, ceiling = self.bounds(query, length, 0, 1)
         heap = [(-ceiling[0], floor[0], 0)]
         while heap:
             ceiling, floor, node = heapq.heappop(heap)
-            open_windows = np.flatnonzero((-ceiling >= worst) & (floor <= high))
-            if not len(open_windows):
+            if not ((-ceiling >= worst) & (floor <= high)).any():
                 continue
             first, last = self.children[node]
             if first < last:
                 floors, ceilings = self.bounds(query, length, first, last)
-                for at in range(last - first):
-                    heapq.heappush(heap, (-ceilings[at], floors[at], first + at))
+                for at, bounds in enumerate(zip((-ceilings).tolist(), floors.tolist())):
+                    heapq.heappush(heap, (*bounds, first + at))
                 continue
             span = slice(*self.spans[node])
             score = self.rows[span] @ query
-            score = score.astype(np.int64)
-            fits = wanted(self.labels[span]) & (self.ids[span] != anchor)
-            for at in open_windows:
-                inside = np.flatnonzero(fits & (score >= worst[at]) & (score <= high[at]))
-                if len(inside):
-                    ids = np.append(best[at][0], self.ids[span][inside])
-                    scores = np.append(best[at][1], score[inside])
+            some = np.flatnonzero((score >= worst.min()) & (score <= highest))
+            some = some[wanted(self.labels[span][some]) & (self.ids[span][some] != anchor)]
+            if not len(some):
+                continue
+            near, score = self.ids[span][some], score[some].astype(np.int64)
+            for at in range(len(windows)):
+                inside = (score >= worst[at]) & (score <= high[at])
+                if inside.any():
+                    ids, scores = np.append(best[at][0], near[inside]), np.append(best[at][1], score[inside])
                     top = np.lexsort((ids, -scores))[:k]
                     best[at] = ids[top], scores[top]
                     if len(top) == k:
@@ -184,7 +185,7 @@ def mine_hard_negatives(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
-    block_rows: int = 4_096,
+    block_rows: int = 16_384,
     block_anchors: int = 16_384,
 ) -> DataFrame:
     """``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``.
