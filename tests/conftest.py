@@ -16,6 +16,7 @@ TABLES = [
     "kafka_records",
     "kafka_arrivals",
     "file_lines",
+    "file_rewrites",
     "corpus_files",
     "actor_messages",
     "feeder_configs",

@@ -65,7 +65,7 @@ def test_pooled_load_equals_splitting_every_row(spark, sf_dir):
     from wordstream.operators.counts import batch_counts
     from wordstream.operators.tokenize import tokenize
 
-    rows = MJ.pooled_messages(spark, sf_dir, seconds=5).where(F.col("line") != "")
+    rows = MJ.pooled_messages(spark, sf_dir, seconds=5)
     brute = batch_counts(tokenize(rows, "whitespace", keep=["feeder", "ts"]), 2000, by=["feeder"])
     fast = MJ.pooled_load_word_count(spark, sf_dir, seconds=5)
     assert_same_rows(rows_of_spark(fast), rows_of_spark(brute.select("feeder", "batch_ms", "word", "cnt")), "pooled")

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wordstream.functions.text import SPACE, word_count
 from wordstream.functions.timing import batch_end_ms
+from wordstream.operators.arrivals import first_arrivals, latest_before
 from wordstream.operators.counts import batch_counts, count_words
 from wordstream.operators.stats import batch_stats
 from wordstream.operators.tokenize import tokenize
@@ -181,17 +181,10 @@ def kafka_late_window_count(spark: SparkSession, data_dir: str, delay_ms: int =
     record time of all earlier batches less ``delay_ms``.  A late word still counts
     in those of its windows that end after the watermark.
     """
-    keys = ["topic", "partition", "offset"]
-    arrived = kafka_arrivals(spark, data_dir).groupBy(*keys).agg(F.min("arrived_at").alias("arrived_at"))
-    lines = kafka_lines(spark, data_dir).join(arrived, keys).select(
+    lines = first_arrivals(kafka_lines(spark, data_dir), kafka_arrivals(spark, data_dir)).select(
         "ts", "line", F.floor(F.unix_millis("arrived_at") / BATCH_MS).alias("batch")
     )
-    # latest time before each batch: within its hour, then over the hours before
-    latest = lines.groupBy("batch").agg(F.max(F.unix_millis("ts")).alias("high")).withColumn("hour", F.floor(F.col("batch") * BATCH_MS / 3_600_000))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    hours = latest.groupBy("hour").agg(F.max("high").alias("high")).select("hour", F.max("high").over(earlier.orderBy("hour")).alias("before"))
-    within = F.max("high").over(Window.partitionBy("hour").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1))
-    marks = latest.withColumn("within", within).join(hours, "hour").select("batch", (F.greatest("within", "before") - delay_ms).alias("mark"))
+    marks = latest_before(lines, BATCH_MS).select("batch", (F.col("seen") - delay_ms).alias("mark"))
     words = tokenize(lines.join(marks, "batch").select("ts", "line", "mark"), SPACE)
     pane = batch_end_ms("ts", BATCH_MS)
     first_open = F.coalesce((F.floor(F.col("mark") / BATCH_MS) + 1) * BATCH_MS, pane)

@@ -218,15 +218,15 @@ def pooled_load_word_count(
     are first counted per (feeder, batch, pool message) and only the pool
     messages are split into words; each word's count is the sum of
     ``messages x occurrences in the message``.  This equals splitting every
-    row.  A message of zero words carries no load, so feeders whose messages
-    are empty contribute no rows.
+    row.  A feeder too small for a word sends empty messages, each of which
+    counts as one empty word.
     """
     configs = feeder_configs(spark, data_dir)
     draws = pooled_draws(configs, seconds, seed)
     per_pool = draws.groupBy("feeder", batch_end_ms("ts", interval_ms).alias("batch_ms"), "pool_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    pool = pool_table(configs, seed).where(F.col("line") != F.lit(""))
+    pool = pool_table(configs, seed)
     pool_words = count_words(tokenize(pool, WHITESPACE, keep=["feeder", "pool_id"]), by=["feeder", "pool_id"])
     joined = per_pool.join(pool_words, ["feeder", "pool_id"])
     return joined.groupBy("feeder", "batch_ms", "word").agg(
@@ -235,7 +235,7 @@ def pooled_load_word_count(
 
 
 POOLED_LOAD_WORD_COUNT_SQL = f"""WITH load AS ({POOLED_MESSAGES_SQL}),
-w AS (SELECT feeder, ts, unnest({split_whitespace('line')}) AS word FROM load WHERE line <> '')
+w AS (SELECT feeder, ts, unnest({split_whitespace('line')}) AS word FROM load)
 SELECT feeder, ((epoch_us(ts) // 1000) // 2000 + 1) * 2000 AS batch_ms, word, count(*) AS cnt FROM w GROUP BY 1, 2, 3"""
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.operators import run_metrics as RM
+from wordstream.operators.contention import run_contention as _contention
 from wordstream.operators.sketches import approx_quantiles
 from wordstream.plans.sql_common import MERGED_BATCHES_CTE
 from wordstream.sources.tables import batch_reports, stream_runs
@@ -134,3 +135,39 @@ def processing_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running job's total delay forecast a few batches ahead, with a falling-behind flag."""
     return RM.delay_forecast(merged_batches(spark, data_dir), _runs(spark, data_dir))
+
+
+def job_benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job and batch interval: the highest sustained and the lowest overloading input rate, and the mean delay."""
+    return RM.benchmark_report(merged_batches(spark, data_dir), _runs(spark, data_dir))
+
+
+JOB_BENCHMARK_REPORT_SQL = f"""WITH {MERGED_BATCHES_CTE}, checked AS ({RUN_ARGUMENT_VALIDATION_SQL}),
+r AS (SELECT s.run_id, s.job, s.batch_interval_s, count(*) AS n, sum(input_records) AS records, sum(total_delay_ms) AS delay,
+             max(total_delay_ms) <= 1000 * s.batch_interval_s::BIGINT AS kept_up
+      FROM stream_runs s JOIN checked USING (run_id) JOIN merged_batches b USING (app_id)
+      WHERE valid AND batch_interval_s > 0 AND input_records IS NOT NULL AND total_delay_ms IS NOT NULL GROUP BY 1, 2, 3)
+SELECT job, batch_interval_s, count(*) AS n_runs, count(*) FILTER (kept_up) AS n_kept_up,
+       max(records / (n * batch_interval_s)) FILTER (kept_up) AS sustained_rate,
+       min(records / (n * batch_interval_s)) FILTER (NOT kept_up) AS overload_rate,
+       (sum(delay) FILTER (kept_up)) / (sum(n) FILTER (kept_up)) AS mean_delay_ms
+FROM r GROUP BY job, batch_interval_s"""
+
+
+def run_contention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other runs each run shared the cluster with, and the most at one moment.
+
+    A run that was never stopped cleanly ends with its last report.
+    """
+    last = batch_reports(spark, data_dir).groupBy("app_id").agg(F.max("reported_at").alias("last"))
+    ended = F.coalesce("stopped_at", "last").alias("ended_at")
+    return _contention(stream_runs(spark, data_dir).join(last, "app_id", "left").select("run_id", "started_at", ended))
+
+
+RUN_CONTENTION_SQL = """WITH l AS (SELECT app_id, max(reported_at) AS last FROM batch_reports GROUP BY app_id),
+r AS (SELECT run_id, started_at AS s, coalesce(stopped_at, last) AS e FROM stream_runs LEFT JOIN l USING (app_id)
+      WHERE coalesce(stopped_at, last) > started_at),
+moments AS (SELECT a.s AS t, count(*) AS active FROM (SELECT DISTINCT s FROM r) a JOIN r b ON b.s <= a.s AND a.s < b.e GROUP BY a.s),
+peak AS (SELECT r.run_id, max(active) AS peak_runs FROM r JOIN moments m ON m.t >= r.s AND m.t < r.e GROUP BY r.run_id)
+SELECT run_id, n_overlaps, peak_runs FROM peak JOIN (
+  SELECT a.run_id, count(b.run_id) AS n_overlaps FROM r a LEFT JOIN r b ON b.run_id <> a.run_id AND b.s < a.e AND b.e > a.s GROUP BY a.run_id) USING (run_id)"""

@@ -103,6 +103,7 @@ SCHEMAS: dict[str, StructType] = {
     "kafka_records": KAFKA_RECORDS,
     "kafka_arrivals": KAFKA_ARRIVALS,
     "file_lines": FILE_LINES,
+    "file_rewrites": FILE_LINES,
     "corpus_files": CORPUS_FILES,
     "actor_messages": ACTOR_MESSAGES,
     "feeder_configs": FEEDER_CONFIGS,
@@ -147,6 +148,10 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_lines")
 
 
+def file_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "file_rewrites")
+
+
 def corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_files")
 
