@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,13 +77,13 @@ def test_scores_stay_exact_beyond_64_bits(spark):
 
 def test_texts_are_cut_into_words_across_slices(monkeypatch, spark):
     monkeypatch.setattr(collocations, "SLICE_BYTES", 50)
-    import pyarrow as pa
-
     rows = made_up_docs(9, 40)
     batch = pa.RecordBatch.from_arrays([pa.array([r[2] or "und" for r in rows]), pa.array([r[1] for r in rows])], ["lang", "text"])
     got = Counter()
-    for part in collocations.count_suffixes(batch, 1):
-        got.update({(r["lang"], r["w1"]): r["n"] for r in part.to_pylist()})
+    for some in collocations.slices(batch):
+        found = collocations.Suffixes(*some, 1)
+        for phrase, n in zip(found.spell(np.arange(len(found.count)), 1).to_pylist(), found.count.tolist()):
+            got[tuple(phrase.split("\n")[::-1])] += n
     want = Counter()
     for _, text, lang, *_ in rows:
         want.update((lang or "und", re.sub("[A-Z]", lambda m: m.group().lower(), w)) for w in re.findall(r"[^ \t.,;:!?\n\x0b\x0c\r]+", text or ""))
@@ -167,8 +169,6 @@ def test_hard_negatives_of_nothing(spark):
 
 
 def test_tree_passes_over_nodes_outside_the_window():
-    import numpy as np
-
     source = np.random.default_rng(5)
     centres = source.normal(size=(40, 8)) * 1000
     rows = np.round(np.repeat(centres, 200, axis=0) + source.normal(size=(8000, 8)) * 20)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from pyspark.sql.window import Window
 from wordstream.llm.staging import stage
 
 #: bytes of text that a task cuts into words at a time
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 #: parts of a language's phrases that are ranked alone first
 PARTS = 64
 LETTER, SPACE, BREAK = 0, 1, 2
@@ -87,100 +88,138 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new)
 
 
-def count_suffixes(batch: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
-    """Distinct suffixes of all pieces, cut off after ``depth`` words, with their number per language."""
-    texts = batch.column("text").cast(pa.large_string()).fill_null("")
-    langs = batch.column("lang").dictionary_encode()
-    lang_of = langs.indices.to_numpy(zero_copy_only=False)
-    size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    cuts = np.searchsorted(size, np.arange(SLICE_BYTES, size[-1] if len(size) else 0, SLICE_BYTES), side="right")
-    edges = np.unique(np.concatenate([[0], cuts, [len(texts)]]))
-    for low, high in zip(edges[:-1], edges[1:]):
-        words, text, piece = words_of(texts[low:high])
-        coded = words.dictionary_encode()
-        code = coded.indices.to_numpy(zero_copy_only=False)
-        columns = [lang_of[low:high][text], code]
+class Suffixes:
+    """Distinct suffixes of some texts' pieces, cut off after ``depth`` words, in the order of a tree's leaves.
+
+    A phrase is spelled with spaces between its words, a line feed and its language,
+    neither of which occurs in words.
+    """
+
+    def __init__(self, langs: pa.Array, texts: pa.Array, depth: int):
+        words, text, piece = words_of(texts)
+        self.langs, coded = langs.dictionary_encode(), words.dictionary_encode()
+        self.words, code = coded.dictionary.cast(pa.string()), coded.indices.to_numpy(zero_copy_only=False)
+        columns = [self.langs.indices.to_numpy(zero_copy_only=False)[text], code]
         for ahead in range(1, depth):
             follows = np.full(len(code), -1, code.dtype)
             here = np.flatnonzero(piece[ahead:] == piece[:-ahead])
             follows[here] = code[here + ahead]
             columns.append(follows)
         order, starts = runs(*columns)
-        lang, *leaf = [column[order[starts]] for column in columns]
-        spelled = [coded.dictionary.take(pa.array(c, mask=c < 0)).cast(pa.string()) for c in leaf]
-        n = np.diff(np.append(starts, len(order)))
-        yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(lang)).cast(pa.string()), *spelled, pa.array(n, pa.int64())],
-            ["lang", *(f"w{i + 1}" for i in range(depth)), "n"],
-        )
+        self.count = np.diff(np.append(starts, len(order)))
+        self.lang, *self.leaf = [column[order[starts]] for column in columns]
+
+    def spell(self, at: np.ndarray, length: int) -> pa.Array:
+        """The first ``length`` words of the leaves ``at``, or as many as there are."""
+        words = [self.words.take(pa.array(code[at], mask=code[at] < 0)) for code in self.leaf[:length]]
+        phrase = pc.binary_join_element_wise(*words, " ", null_handling="skip") if length > 1 else words[0]
+        return pc.binary_join_element_wise(phrase, self.langs.dictionary.take(pa.array(self.lang[at])), "\n")
+
+    def groups(self, long: list[pa.Array], groups: int) -> np.ndarray:
+        """Each leaf's group of subtrees, a multiple of the depth plus the words of the prefix less one.
+
+        The prefix is the shortest that is not in ``long``, which lists those of one word, of two, and so on.
+        """
+        depth = len(self.leaf)
+        new, group = np.diff(self.lang, prepend=-1) != 0, np.full(len(self.lang), -1)
+        for length in range(1, depth + 1):
+            new |= np.diff(self.leaf[length - 1], prepend=-2) != 0
+            starts = np.flatnonzero(new)
+            waiting = np.flatnonzero(group[starts] < 0)
+            prefix = self.spell(starts[waiting], length)
+            place = pd.util.hash_array(prefix.to_numpy(zero_copy_only=False), categorize=False) % groups
+            found = np.full(len(starts), -1)
+            found[waiting] = place.astype(np.int64) * depth + length - 1
+            if length < depth:
+                found[waiting[pc.is_in(prefix, value_set=long[length - 1]).to_numpy(zero_copy_only=False)]] = -1
+            group = np.where(group < 0, np.repeat(found, np.diff(np.append(starts, len(group)))), group)
+        return group
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Languages and texts of a batch in slices of about ``SLICE_BYTES``."""
+    langs, texts = batch.column("lang"), batch.column("text")
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.searchsorted(size, np.arange(SLICE_BYTES, size[-1] if len(size) else 0, SLICE_BYTES), side="right")
+    edges = np.unique(np.concatenate([[0], cuts, [len(texts)]]))
+    for low, high in zip(edges[:-1], edges[1:]):
+        yield langs[low:high], texts[low:high].cast(pa.large_string()).fill_null("")
 
 
-def suffix_counts(texts: DataFrame, depth: int) -> DataFrame:
-    """``lang, w1, ..., n``: suffixes of ``depth`` words counted within each slice of a task; pieces end with nulls."""
+def suffix_counts(texts: DataFrame, depth: int, long: list[pa.Array], groups: int = 1, lengthened: bool = False) -> DataFrame:
+    """``group, phrase, n``: suffixes of up to ``depth`` words, counted within each slice of a task.
+
+    With ``lengthened``, only those of ``depth`` words whose shorter prefixes are all in ``long``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from count_suffixes(batch, depth)
+            for some in slices(batch):
+                found = Suffixes(*some, depth)
+                group = found.groups(long, groups)
+                at = np.arange(len(group))
+                if lengthened:
+                    at = np.flatnonzero((group % depth == depth - 1) & (found.leaf[-1] >= 0))
+                yield pa.RecordBatch.from_arrays([pa.array(group[at]), found.spell(at, depth), pa.array(found.count[at])], ["group", "phrase", "n"])
+                pa.default_memory_pool().release_unused()
 
-    words = ", ".join(f"w{i + 1} string" for i in range(depth))
-    return texts.mapInArrow(count, f"lang string, {words}, n long")
+    return texts.mapInArrow(count, "group long, phrase string, n long")
 
 
 def subtree_nodes(leaves: pa.Table, depth: int, least: int) -> pa.Table:
-    """Phrases with at least ``least`` occurrences among the nodes of a group's subtrees.
-
-    ``leaves`` has the words and numbers of suffixes and ``known``, the words of
-    the prefix under which a suffix was grouped; shorter phrases are left out.
-    """
-    words = [leaves.column(f"w{i + 1}").combine_chunks() for i in range(depth)]
-    coded = pa.concat_arrays(words).dictionary_encode()
-    codes = coded.indices.fill_null(-1).to_numpy(zero_copy_only=False).reshape(depth, -1)
-    lang = leaves.column("lang").combine_chunks().dictionary_encode()
-    order, _ = runs(lang.indices.to_numpy(zero_copy_only=False), *codes)
-    codes, n = codes[:, order], leaves.column("n").to_numpy()[order]
-    known = leaves.column("known").to_numpy()[order]
-    new = np.diff(lang.indices.to_numpy(zero_copy_only=False)[order], prepend=-1) != 0
+    """Phrases with at least ``least`` occurrences among the nodes of a group's subtrees, prefixes included."""
+    parts = pc.split_pattern(leaves.column("phrase").combine_chunks(), "\n", max_splits=1).flatten()
+    phrase, langs = parts.take(pa.array(np.arange(0, len(parts), 2))), parts.take(pa.array(np.arange(1, len(parts), 2)))
+    words, langs = pc.split_pattern(phrase, " "), langs.dictionary_encode()
+    length = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+    coded = words.flatten().dictionary_encode()
+    codes = np.full((depth, len(length)), -1, np.int32)
+    codes.T[np.arange(depth) < length[:, None]] = coded.indices.to_numpy(zero_copy_only=False)
+    lang = langs.indices.to_numpy(zero_copy_only=False)
+    order, _ = runs(lang, *codes)
+    codes, lang, n = codes[:, order], lang[order], leaves.column("n").to_numpy()[order]
+    prefix = leaves.column("group")[0].as_py() % depth + 1
+    new = np.diff(lang, prepend=-1) != 0
     found = []
-    for level in range(depth):
-        new = new | (np.diff(codes[level], prepend=-2) != 0)
+    for level in range(1, depth + 1):
+        new |= np.diff(codes[level - 1], prepend=-2) != 0
+        if level < prefix:
+            continue
         starts = np.flatnonzero(new)
-        total = np.add.reduceat(n, starts) if len(starts) else n
-        node = starts[(total >= least) & (codes[level][starts] >= 0) & (known[starts] <= level + 1)]
-        total = total[np.searchsorted(starts, node)]
-        spelled = [coded.dictionary.take(pa.array(codes[i][node])) for i in range(level + 1)]
-        phrase = pc.binary_join_element_wise(*spelled, " ") if level else spelled[0]
-        found.append(pa.table({"lang": lang.dictionary.take(lang.indices.take(pa.array(order[node]))), "phrase": phrase, "words": np.full(len(node), level + 1, np.int32), "f": total}))
+        total = np.add.reduceat(n, starts)
+        keep = (total >= least) & (codes[level - 1][starts] >= 0)
+        node = starts[keep]
+        spelled = [coded.dictionary.take(pa.array(code[node])) for code in codes[:level]]
+        phrase = pc.binary_join_element_wise(*spelled, " ") if level > 1 else spelled[0]
+        found.append(pa.table({"lang": langs.dictionary.take(pa.array(lang[node])), "phrase": phrase, "f": total[keep]}))
     return pa.concat_tables(found)
 
 
+def phrase_and_language(counts: DataFrame) -> DataFrame:
+    at = F.instr("phrase", "\n")
+    return counts.select(F.substring("phrase", at + 1, F.length("phrase")).alias("lang"), F.substring("phrase", F.lit(1), at - 1).alias("phrase"), "f")
+
+
 def phrase_counts(texts: DataFrame, words: DataFrame, depth: int, least: int, budget: int) -> DataFrame:
-    """``lang, phrase, words, f``: every phrase of up to ``depth`` words with at least ``least`` occurrences.
+    """``lang, phrase, f``: every phrase of up to ``depth`` words with at least ``least`` occurrences.
 
-    ``words`` has the occurrences ``f`` of every word ``w1``; ``budget`` is the
-    number of suffixes that a group of subtrees should hold.
+    ``words`` has the occurrences ``f`` of every word; ``budget`` is the number of
+    suffixes that a group of subtrees should hold.
     """
-    leaves = suffix_counts(texts, depth).withColumn("known", F.lit(1))
-    above: list[DataFrame] = []
+    groups = 1 + (words.agg(F.sum("f")).first()[0] or 0) // budget
+    long: list[pa.Array] = []
+    above = None
     for length in range(1, depth):
-        prefix = ["lang", *(f"w{i + 1}" for i in range(length))]
         counts = words
-        if above:
-            longer = suffix_counts(texts, length).where(F.col(prefix[-1]).isNotNull())
-            counts = longer.join(above[-1].drop("f"), prefix[:-1], "left_semi").groupBy(*prefix).agg(F.sum("n").alias("f"))
-        # no more than one in ``budget`` occurrences starts such a prefix
-        above.append(stage(counts.where(F.col("f") > max(budget, least)), "long-prefixes"))
-        leaves = leaves.join(above[-1].withColumnRenamed("f", "_above"), prefix, "left")
-        leaves = leaves.withColumn("known", F.when(F.col("_above").isNull(), F.col("known")).otherwise(length + 1)).drop("_above")
-    prefix = [F.when(F.col("known") > i, F.col(f"w{i + 1}")) for i in range(depth)]
-    groups = 1 + (words.agg(F.sum("f")).first()[0] or 0) // budget
-    dealt = leaves.withColumn("group", F.pmod(F.xxhash64("lang", *prefix), F.lit(groups)))
-    nodes = dealt.groupBy("group").applyInArrow(
-        lambda table: subtree_nodes(table, depth, least), "lang string, phrase string, words int, f long"
-    )
-    for length, top in enumerate(above, 1):
-        phrase = F.concat_ws(" ", *(f"w{i + 1}" for i in range(length)))
-        nodes = nodes.unionByName(top.select("lang", phrase.alias("phrase"), F.lit(length).alias("words"), "f"))
-    return nodes
+        if long:
+            counts = suffix_counts(texts, length, long, lengthened=True).groupBy("phrase").agg(F.sum("n").alias("f"))
+        counts = stage(counts.where(F.col("f") > max(budget, least)), "long-prefixes")
+        above = counts if above is None else above.unionByName(counts)
+        # few: at most one prefix for every ``budget`` occurrences
+        long.append(counts.select("phrase").toArrow().column("phrase").combine_chunks().cast(pa.string()))
+    leaves = suffix_counts(texts, depth, long, groups)
+    nodes = leaves.groupBy("group").applyInArrow(lambda table: subtree_nodes(table, depth, least), "lang string, phrase string, f long")
+    return nodes.unionByName(phrase_and_language(above))
 
 
 def collocations(
@@ -190,7 +229,7 @@ def collocations(
     least: int = 10,
     covered_percent: int = 50,
     top: int = 2000,
-    budget: int = 1_000_000,
+    budget: int = 250_000,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
@@ -205,9 +244,10 @@ def collocations(
     language is ``und``, and repeated rows count each.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    words = stage(suffix_counts(texts, 1).groupBy("lang", "w1").agg(F.sum("n").alias("f")), "word-counts")
+    words = stage(suffix_counts(texts, 1, []).groupBy("phrase").agg(F.sum("n").alias("f")), "word-counts")
     counts = stage(phrase_counts(texts, words, max_words, least, budget), "phrase-counts")
-    candidates = counts.where("words > 1").select("lang", "phrase", "words", F.split("phrase", " ").alias("w"), F.col("f").alias("a"))
+    candidates = counts.select("lang", "phrase", F.split("phrase", " ").alias("w"), F.col("f").alias("a"))
+    candidates = candidates.withColumn("words", F.size("w")).where("words > 1")
     part = lambda start, length: F.array_join(F.slice("w", start, length), " ")
 
     inner = F.explode(
@@ -234,5 +274,5 @@ def collocations(
     part_rank = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order))
     best = scored.withColumn("rank", part_rank).where(F.col("rank") <= top)
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
-    sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
+    sizes = phrase_and_language(words).groupBy("lang").agg(F.sum("f").alias("n"))
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
