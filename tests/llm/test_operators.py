@@ -278,3 +278,14 @@ def test_url_rules_and_words(spark):
     assert got["https://bestcasinoonline.org/"].verdict == got["https://cheap-pills.org/a"].verdict == "block"
     assert got["https://site3.org/news/3"].verdict == "allow" and got["http://a.net/x?u=http://b.com/"].path == "/x"
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_ordinary_urls_are_allowed(spark):
+    """Rare words and names that merely hold a listed word are no reason to block a URL."""
+    stored = [f"https://site{i}.org/news/{i}" for i in range(300)] + [f"https://www.shop{i}.com/es/casino/{i}" for i in range(6)] + ["https://x.org/ro/alpha"]
+    harmless = ["museum.org/paintings/monet", "roads.org/", "essex.org/history", "birds.org/nomads/sussex", "quilt.net/tracks", "kiln.org/glaze/ash/wheel"]
+    unwanted = ["bestcasinoonline.org/", "cheap-pills.org/a", "play.org/poker"]
+    pages = spark.createDataFrame([(url,) for url in [*stored, *(f"https://{u}" for u in harmless + unwanted)]], "url string")
+    verdicts = {r.url.removeprefix("https://"): r.verdict for r in url_filter.judge_urls(pages, []).collect()}
+    assert {u: verdicts[u] for u in harmless} == dict.fromkeys(harmless, "allow")
+    assert {u: verdicts[u] for u in unwanted} == dict.fromkeys(unwanted, "block")

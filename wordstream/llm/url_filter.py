@@ -35,7 +35,9 @@ COMMON = (
 
 #: a word enters the model if it makes up at least this share of all words, which bounds the model's size
 LEAST_SHARE = 1 / 500_000
-LONGEST = 24
+SHORTEST, LONGEST = 3, 24
+#: URLs' worth of belief that a word's share of unwanted URLs is the overall one, and the share assumed of listed words
+BELIEF, LISTED_SHARE = 20.0, 0.99
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -67,7 +69,14 @@ class WordModel:
     unknown: float
 
     def split(self, name: str) -> list[str]:
-        """The likeliest words of a run of letters."""
+        """The likeliest known words of a run of letters, or the whole run if it is not made of such words.
+
+        Words of one or two letters are no evidence: ``roads`` is not ``ro`` and ``ads``.
+        """
+        found = self.likeliest(name)
+        return found if all(word in self.words and len(word) >= SHORTEST for word in found) else [name]
+
+    def likeliest(self, name: str) -> list[str]:
         best, back = [0.0], [0]
         for end in range(1, len(name) + 1):
             options = []
@@ -84,10 +93,18 @@ class WordModel:
         return out[::-1]
 
 
+def letters(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), 1)
+
+
+def site_name(host: Column) -> Column:
+    """The host without its last label or port."""
+    return F.regexp_replace(host, r"(\.[^.]*|:[0-9]*)$", "")
+
+
 def spelled_words(host: Column, path: Column) -> Column:
     """Runs of letters in host and path, the host's last label left out."""
-    name = F.regexp_replace(host, r"(\.[^.]*|:[0-9]*)$", "")
-    return F.regexp_extract_all(F.lower(F.concat_ws("/", name, path)), F.lit(r"(\p{L}+)"), 1)
+    return letters(F.concat_ws("/", site_name(host), path))
 
 
 def fit_words(parsed: DataFrame, extra: Sequence[str] = (*UNWANTED, *COMMON)) -> WordModel:
@@ -109,14 +126,14 @@ def fit_words(parsed: DataFrame, extra: Sequence[str] = (*UNWANTED, *COMMON)) ->
 
 
 def url_words(model: WordModel, host: Column, path: Column) -> Column:
-    """Words of host and path after splitting run-together names."""
+    """Words of host and path; run-together names of hosts are split, paths have spaces or hyphens of their own."""
 
     @F.pandas_udf(ArrayType(StringType()))
     def split(names: pd.Series) -> pd.Series:
         cached = lru_cache(maxsize=100_000)(lambda name: tuple(model.split(name)))
         return names.map(lambda text: [word for run in text.split(" ") if run for word in cached(run)])
 
-    return split(F.array_join(spelled_words(host, path), " "))
+    return F.concat(split(F.array_join(letters(site_name(host)), " ")), letters(path))
 
 
 @dataclass
@@ -136,12 +153,14 @@ def fit_bayes(words: DataFrame, unwanted: Sequence[str] = UNWANTED) -> BayesMode
     totals = counts.agg(F.sum("bad"), F.sum("n")).first()
     bad_total, total = totals[0] or 0, totals[1] or 0
     table = counts.where(F.col("n") >= total * LEAST_SHARE).toPandas()
-    size = len(table) + len(unwanted)
-    good_total = total - bad_total
-    weight = lambda bad, good: math.log((bad + 1) / (bad_total + size)) - math.log((good + 1) / (good_total + size))
-    weights = {word: weight(bad, n - bad) for word, bad, n in zip(table["word"], table["bad"], table["n"])}
+    share = (bad_total + 1) / (total + 2)
+    odds = lambda p: math.log(p / (1 - p))
+    # by Bayes' rule the ratio of a word's likelihoods is its odds over the overall odds; a word seen in few
+    # URLs is taken to be unwanted as often as any other, so it does not count against a URL by being rare
+    weight = lambda bad, n, expected: odds((bad + BELIEF * expected) / (n + BELIEF)) - odds(share)
+    weights = {word: weight(bad, n, LISTED_SHARE if word in unwanted else share) for word, bad, n in zip(table["word"], table["bad"], table["n"])}
     for word in unwanted:  # a word of the list that no URL has yet
-        weights.setdefault(word, math.log(size))
+        weights.setdefault(word, weight(0, 0, LISTED_SHARE))
     return BayesModel(weights, math.log((bad_rows + 1) / (all_rows - bad_rows + 1)))
 
 
