@@ -8,7 +8,11 @@ listed twice with the same time is the same version and counts once.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +86,52 @@ def corpus_lines(corpus: DataFrame) -> DataFrame:
     return corpus.select("name", F.posexplode(parts)).select(
         "name", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("line")
     )
+
+
+def _starts_with_mark(spark: SparkSession, path: str) -> bool:
+    """Whether a file begins with a UTF-8 byte-order mark; reads three bytes."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(place)
+    try:
+        return [stream.read() for _ in range(3)] == [0xEF, 0xBB, 0xBF]
+    finally:
+        stream.close()
+
+
+def large_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines of one text file of any size: ``line_no`` from 0, ``byte_start``, ``line``.
+
+    Spark reads the file in byte ranges, one or more to a task.  Lines and bytes are
+    first counted per range; each task then numbers its own lines and adds what lies
+    in the ranges before, so the text is neither shuffled nor sorted.  Only LF ends a
+    line.  A CR and a byte-order mark stay in it, and nothing follows the last LF.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    lines = text.select(F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary").alias("line"))
+    # the line reader leaves out a mark at the start of the file
+    mark = b"\xef\xbb\xbf" if _starts_with_mark(spark, path) else b""
+    sizes = lines.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("line") + 1).alias("size")).collect()
+
+    # a row for each range of the file, so this is small however many lines there are
+    first: dict[int, tuple[int, int]] = {}
+    line_no = byte_start = 0
+    for row in sorted(sizes):
+        first[row["block"]] = line_no, byte_start
+        line_no, byte_start = line_no + row["n"], byte_start + row["size"] + (0 if byte_start else len(mark))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, tuple[int, int]] = {}
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
+            for low, high in zip(edges[:-1], edges[1:]):
+                block, text = int(blocks[low]), batch.column("line")[low:high]
+                if mark and block == 0 and block not in seen:
+                    text = pa.concat_arrays([pa.array([mark + text[0].as_py()], text.type), text[1:]])
+                number, start = seen.get(block, first[block])
+                ends = start + np.cumsum(pc.binary_length(text).to_numpy().astype(np.int64) + 1)
+                seen[block] = number + len(text), int(ends[-1])
+                starts = np.concatenate([[start], ends[:-1]])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(number, number + len(text))), pa.array(starts), text], ["line_no", "byte_start", "line"])
+
+    return lines.mapInArrow(number, "line_no long, byte_start long, line binary").withColumn("line", F.col("line").cast("string"))
