@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstream.llm import line_quality, mixing, packing, private_data, queries, shingle_join
+from wordstream.llm.staging import stage
 from wordstream.llm.words import word_count
 
 
@@ -20,12 +21,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once; documents without an id stay."""
-    groups = shingle_join.near_duplicate_groups(docs)
-    kept = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
-    # rows that repeat an id are one document, so one of them stays
-    first = docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return first.union(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates: that with the smallest id, null ids last.
+
+    Texts alone decide, so different texts under one id all stay, and so does every
+    document without words.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    # written with their numbers, as a second reading might number rows differently
+    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = shingle_join.near_duplicate_groups(numbered.select(row, "text"), id_col=row)
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", row)
+    first = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return numbered.join(first, row, "left_semi").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,11 +45,11 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
-    mixed = mixing.mix_sources(
-        docs, (3, 1, 2), share=1.5, max_epochs=2.0, size=word_count(F.col("text")), quality=mixing.text_quality(F.col("text"))
-    )
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixed.where("copies > 0").select(*docs.columns, times.alias("_copy")).drop("_copy")
+    # documents travel as one column, so that no result column can replace one of theirs
+    whole = docs.select("doc_id", "source", F.struct(*[docs[name] for name in docs.columns]).alias("document"))
+    text = F.col("document.text")
+    mixed = mixing.mix_sources(whole, (3, 1, 2), share=1.5, max_epochs=2.0, size=word_count(text), quality=mixing.text_quality(text))
+    return mixed.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
