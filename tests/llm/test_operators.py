@@ -289,3 +289,17 @@ def test_ordinary_urls_are_allowed(spark):
     verdicts = {r.url.removeprefix("https://"): r.verdict for r in url_filter.judge_urls(pages, []).collect()}
     assert {u: verdicts[u] for u in harmless} == dict.fromkeys(harmless, "allow")
     assert {u: verdicts[u] for u in unwanted} == dict.fromkeys(unwanted, "block")
+
+
+def test_rare_url_words_count_like_frequent_ones(spark):
+    """Where a word is kept, in memory or in a table, changes no split and no weight."""
+    # made-up URLs; "quokka" and "wallaby" are known from paths only, and "quokka" keeps bad company
+    urls = [f"https://site{i}.org/news/{i}" for i in range(80)] + ["https://quokkawallaby.org/", "https://a.org/wallaby/quokka", None, "x"]
+    urls += [f"https://b.org/quokka/casino/{i}" for i in range(9)] * 2
+    pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "row long, url string, words string")
+    judged = [
+        {r.row: (r.words, round(r.odds, 9), r.verdict) for r in url_filter.judge_urls(pages, [], frequent_share=share).collect()}
+        for share in (0.0, 0.2, 1.1)
+    ]
+    assert judged[0] == judged[1] == judged[2] and len(judged[0]) == len(urls)
+    assert judged[0][80][0] == ["quokka", "wallaby"]
