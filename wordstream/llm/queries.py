@@ -64,9 +64,9 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-QUALITY_SAMPLE = 4000
+QUALITY_SAMPLE = 4_000
 QUALITY_THRESHOLD = 0.3
-TOXICITY_SAMPLE = 8000
+TOXICITY_SAMPLE = 12_000
 TOXICITY_THRESHOLD = 0.7
 
 
