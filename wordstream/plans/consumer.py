@@ -58,8 +58,8 @@ def closed_window_top_k(spark: SparkSession, data_dir: str, k: int = 10, delay_m
     after the last arrival give no rows.
     """
     last = arrived_records(spark, data_dir).agg(F.max(F.unix_millis("timestamp")) - delay_ms).scalar()
-    counts = kafka_jobs.kafka_late_window_count(spark, data_dir, delay_ms).where(F.col("batch_ms") <= last)
-    return top_k(counts, k).select("batch_ms", "rnk", "word", "cnt")
+    counts = kafka_jobs.late_window_counts(spark, data_dir, delay_ms).where(F.col("batch_ms") <= last)
+    return top_k(counts, k, group=["span", "batch_ms"]).select("batch_ms", "rnk", "word", "cnt")
 
 
 CLOSED_WINDOW_TOP_K_SQL = f"""WITH {ARRIVED_CTE},
