@@ -51,3 +51,19 @@ def test_topic_batch_counts(spark, sf_dir):
 
     summed = K.kafka_topic_batch_counts(spark, sf_dir).groupBy("batch_ms", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
     assert_same_rows(rows_of_spark(summed), rows_of_spark(K.kafka_word_count(spark, sf_dir)), "sum over topics")
+
+
+WORDS_STAY = [K.kafka_windowed_word_count, K.kafka_incremental_window_count, K.trending_words, K.kafka_window_top_k, K.kafka_topic_batch_counts]
+
+
+@pytest.mark.parametrize("query", WORDS_STAY, ids=[q.__name__ for q in WORDS_STAY])
+def test_text_is_shuffled_once_and_its_words_are_not(spark, sf_dir, capsys, query):
+    query(spark, sf_dir).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("query, most", [(K.cumulative_word_counts, "Exchange hashpartitioning(batch_ms"), (K.kafka_late_window_count, "Exchange hashpartitioning(pane")])
+def test_batches_are_counted_where_their_text_is(spark, sf_dir, capsys, query, most):
+    query(spark, sf_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning(span" in plan and most not in plan
