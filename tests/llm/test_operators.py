@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -179,6 +180,31 @@ def test_language_scores(spark, odd, empty):
     assert np.allclose(context_mixing.log10_gamma(x), [lgamma(v) / log(10) for v in x])
 
 
+def test_language_scores_depend_on_word_order(spark):
+    source = random.Random(8)
+    # made-up sentences of a fixed pattern
+    sentence = lambda: f"the {source.choice(['old', 'big', 'red'])} {source.choice(['dog', 'cat', 'fox'])} runs to a {source.choice(['house', 'tree'])} ."
+    texts = [" ".join(sentence() for _ in range(source.randrange(1, 9))) for _ in range(600)]
+    model = context_mixing.fit(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    fluent = [" ".join(sentence() for _ in range(5)) + " zebra" * (k % 2) for k in range(40)]
+    shuffled = [" ".join(source.sample(text.split(), len(text.split()))) for text in fluent]
+    got = context_mixing.score_texts(spark.createDataFrame(list(enumerate(fluent + shuffled)), "id long, text string"), model)
+    got = got.toPandas().set_index("id").sort_index()
+    assert (got["score"].to_numpy()[:40] > got["score"].to_numpy()[40:] + 20).all()
+    # the known part of the score, by its plain formula
+    counts = Counter(word for text in texts for word in [*text.split(), "\n"])
+    space = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    want = [sum(np.log10((counts[word] + 0.1) / space) for word in [*text.split(), "\n"]) for text in fluent + shuffled]
+    assert np.allclose(got["base_score"], want)
+
+
+def test_word_codes_are_prefix_free():
+    counts = np.array([1000, 2, 2, 7, 64, 3])
+    codes = context_mixing.Codes.of(np.arange(6), counts, 5)
+    written = [format(c, "b").zfill(n) for c, n in zip(codes.code.tolist(), codes.length.tolist())]
+    assert not any(a.startswith(b) for i, a in enumerate(written) for k, b in enumerate(written) if i != k)
+
+
 def test_near_duplicates_against_brute_force(spark, odd, empty):
     source = random.Random(6)
     texts = []
