@@ -110,8 +110,8 @@ class SpellingModel:
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word's spelling."""
         total = np.zeros(len(words))
-        for at in range(0, len(words), 20_000):
-            some = words[at : at + 20_000]
+        for at in range(0, len(words), 4_000):
+            some = words[at : at + 4_000]
             cost = np.float32(0)
             for word, slots, gate, bit in bit_slots(some):
                 mixed = np.zeros(len(gate), np.float32)
@@ -137,13 +137,14 @@ def learn_mixer(words: list[bytes], bits: np.ndarray, rate: float = 0.02) -> tup
     """
     weights = np.full((GATES, len(TABLES)), 0.3)
     hits = np.zeros((GATES, LEVELS, 2))
+    seen_zeros, seen_ones = np.ascontiguousarray(bits.T)
     for at in range(0, len(words), 256):
         for _, slots, gate, bit in bit_slots(words[at : at + 256]):
-            ones = np.maximum(bits[slots, 1] - bit, 0)
-            zeros = np.maximum(bits[slots, 0] - (1 - bit), 0)
+            ones = np.maximum(seen_ones.take(slots) - bit, 0)
+            zeros = np.maximum(seen_zeros.take(slots) - (1 - bit), 0)
             inputs = np.log((ones + PRIOR) / (zeros + PRIOR))
             mixed = (weights[gate].T * inputs).sum(axis=0)
-            np.add.at(hits, (gate, SpellingModel.level(mixed), bit), 1)
+            hits += np.bincount((gate * LEVELS + SpellingModel.level(mixed)) * 2 + bit, minlength=hits.size).reshape(hits.shape)
             error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
             seen = np.maximum(np.bincount(gate, minlength=GATES), 1)
             for k, row in enumerate(inputs):
@@ -322,8 +323,7 @@ def _context_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     bits = np.zeros(2 * OFFSETS[-1], np.int64)
     for batch in batches:
         for _, slots, _, bit in bit_slots(batch.column(0).to_pylist()):
-            for row in slots:
-                bits += np.bincount(2 * row + bit, minlength=len(bits))
+            bits += np.bincount((2 * slots + bit).ravel(), minlength=len(bits))
     used = np.flatnonzero(bits)
     yield pa.record_batch([used, bits[used]], names=["place", "n"])
 
