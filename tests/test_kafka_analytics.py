@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
+from wordstream.operators.replay import Cells, words_as_bits
 from wordstream.operators.zipf import solve_exponent, zipf_fit
 from wordstream.plans import kafka_analytics as KA
 from wordstream.plans.sql_common import KAFKA_LINES_CTE, KAFKA_WORDS_CTE
@@ -24,6 +27,28 @@ def test_replay_runs(spark, sf_dir, odd_dir):
         assert_same_rows(got, rows_of_duck(duck(d), KA.REPLAY_KAFKA_RUNS_SQL), "replay")
 
 
+def test_runs_that_overlap_share_their_counts(spark):
+    # made-up spans with common starts and ends, an empty one and one that comes twice; made-up words
+    pick = random.Random(5)
+    minute = 60_000_000
+    spans = [(i, t, a, a + pick.randrange(0, 90) * minute // 2) for i in range(150) for a in [pick.randrange(200) * minute] for t in pick.sample("abc", 1 + i % 3)]
+    spans += [spans[0], (900, "a", 5, 5), (901, "b", 0, 400 * minute)]
+    records = [(pick.choice("abcd"), pick.choice([pick.randrange(300 * minute), pick.randrange(300) * minute]), f"w{int(pick.paretovariate(0.6)) % 500}") for _ in range(3000)]
+    cells = Cells.of(spark.createDataFrame(spans, "run_id long, topic string, start_us long, end_us long"))
+    stored = spark.createDataFrame(records, "topic string, us long, word string").withColumn("ts", F.timestamp_micros("us"))
+    placed = cells.place(stored, "ts")
+    covered = [r for r in records if any(t == r[0] and a <= r[1] < b for _, t, a, b in spans)]
+    assert sorted((r.topic, r.us, r.word) for r in placed.collect()) == sorted(covered)  # once, however many spans hold it
+
+    words = placed.groupBy("topic", "cell", "word").agg(F.count(F.lit(1)).alias("n"))
+    held = cells.add_up(words_as_bits(words, 4), ["set", "part"], ["run_id"])
+    got = {r[0]: (r[1], r[2]) for r in held.groupBy("run_id").agg(F.sum("n"), F.sum(F.bit_count("bits"))).collect()}
+    want: dict[int, list[str]] = {}
+    for i, t, a, b in spans:
+        want.setdefault(i, []).extend(w for topic, us, w in records if topic == t and a <= us < b)
+    assert got == {i: (len(w), len(set(w))) for i, w in want.items() if w}
+
+
 def test_distinct_per_minute_within_bound(spark, sf_dir):
     got = {(r.topic, r.batch_ms): (r.n_words, r.approx_distinct) for r in KA.approx_distinct_words_per_window(spark, sf_dir).collect()}
     sql = f"""WITH {KAFKA_WORDS_CTE}

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstream.functions.text import SPACE, split_space, word_count
-from wordstream.operators.counts import count_words
+from wordstream.functions.text import SPACE, word_count
+from wordstream.operators.replay import Cells, seconds_as_bits, words_as_bits
 from wordstream.operators.sketches import approx_distinct_per_window, approx_quantiles, heavy_hitters
+from wordstream.operators.tokenize import tokenize
 from wordstream.operators.zipf import zipf_fit
 from wordstream.plans.kafka_jobs import count_words_by_topic, kafka_lines, kafka_words
 from wordstream.plans.sql_common import KAFKA_WORDS_CTE
-from wordstream.sources.kafka import dedup_records
+from wordstream.sources.kafka import message_values
 from wordstream.sources.tables import kafka_records, stream_runs
 
 
@@ -49,67 +50,54 @@ def zipf_exponent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return zipf_fit(count_words_by_topic(spark, data_dir), by=["topic"])
 
 
-HOUR_US = 3_600_000_000
+#: text is dealt out by spans of this length
+SPAN_US = 600_000_000
 
 
 def replay_kafka_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every recorded Kafka run: words, distinct words and batches it would have counted.
 
     A run covers its topics from ``started_at`` (inclusive) to ``stopped_at``
-    (exclusive, open if null).  The range join is cut into hour buckets: each
-    run is expanded into (topic, hour) keys it covers, records join on their
-    own (topic, hour) and then check the exact span.
+    (exclusive, open if null).  Text is counted once, between the starts and ends of
+    runs, however many runs cover it; see :mod:`wordstream.operators.replay`.
     """
     runs = stream_runs(spark, data_dir).where(F.col("job") == "kafka_word_count")
     table = kafka_records(spark, data_dir)
-    recs = dedup_records(table.select("topic", "partition", "offset", "timestamp", "value"))
-    recs = recs.select(
-        "topic",
-        F.unix_micros("timestamp").alias("rts_us"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("line"),
-    ).withColumn("hour", F.floor(F.col("rts_us") / F.lit(HOUR_US)).cast("long"))
-
-    last_us = table.agg(F.max(F.unix_micros("timestamp"))).scalar()
-    start_us = F.unix_micros("started_at")
-    stop_us = F.unix_micros("stopped_at")
-    end_us = F.coalesce(stop_us - 1, F.greatest(start_us, last_us))
-    spans = runs.select(
+    us = F.unix_micros("timestamp")
+    first_us, after_us = table.agg(F.min(us)).scalar(), table.agg(F.max(us) + 1).scalar()
+    spans = runs.where(F.col("started_at").isNotNull()).select(
         "run_id",
         (F.col("batch_interval_s").cast("long") * 1000).alias("interval_ms"),
         F.explode(F.array_distinct(F.split("source", ",", -1))).alias("topic"),
-        start_us.alias("start_us"),
-        stop_us.alias("stop_us"),
-        F.floor(start_us / F.lit(HOUR_US)).cast("long").alias("h0"),
-        F.floor(end_us / F.lit(HOUR_US)).cast("long").alias("h1"),
+        F.greatest(F.unix_micros("started_at"), first_us).alias("start_us"),
+        F.least(F.unix_micros("stopped_at"), after_us).alias("end_us"),
     )
-    spans = spans.where(F.col("h0") <= F.col("h1")).select(
-        "run_id", "interval_ms", "topic", "start_us", "stop_us", F.explode(F.sequence("h0", "h1")).alias("hour")
+    cells = Cells.of(spans)
+
+    # counts per span of time, cell and word need no further shuffle of the text
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 16 * table.rdd.getNumPartitions())
+    lines = cells.place(message_values(table, dedup=False), "ts").withColumn("span", F.floor(F.unix_micros("ts") / SPAN_US))
+    lines = lines.repartition(tasks, "span").distinct().select("span", "topic", "cell", "line")
+    words = tokenize(lines, SPACE).groupBy("span", "topic", "cell", "word").agg(F.count(F.lit(1)).alias("n"))
+    word_stats = (
+        cells.add_up(words_as_bits(words, tasks), ["set", "part"], ["run_id"])
+        .groupBy("run_id")
+        .agg(F.sum("n").alias("n_words"), F.sum(F.bit_count("bits")).alias("n_distinct_words"))
     )
-    return _replay(runs, recs, spans)
-
 
-def _replay(runs: DataFrame, recs: DataFrame, spans: DataFrame) -> DataFrame:
-    matched = recs.join(spans, on=["topic", "hour"]).where(
-        (F.col("rts_us") >= F.col("start_us")) & (F.col("stop_us").isNull() | (F.col("rts_us") < F.col("stop_us")))
-    )
-    words = matched.select("run_id", F.explode(split_space("line")).alias("word"))
-    per_word = count_words(words, by=["run_id"])
-    word_stats = per_word.groupBy("run_id").agg(
-        F.sum("cnt").cast("long").alias("n_words"), F.count(F.lit(1)).alias("n_distinct_words")
-    )
+    # intervals are whole seconds, so the seconds that hold records tell the batches
+    seconds = seconds_as_bits(cells.place(table.select("topic", "timestamp"), "timestamp"), "timestamp")
+    held = cells.add_up(seconds, ["part"], ["run_id", "interval_ms"]).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    ms = (F.col("part") * 64 + F.col("bit")) * 1000
     batches = (
-        matched.select("run_id", (F.floor(F.floor(F.col("rts_us") / 1000) / F.col("interval_ms")) + 1).alias("b"))
+        held.where("shiftright(bits, bit) & 1 = 1")
+        .select("run_id", (F.floor(ms / F.col("interval_ms")) + 1).alias("b"))
         .distinct()
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("n_batches"))
     )
     out = runs.select("run_id").join(word_stats, "run_id", "left").join(batches, "run_id", "left")
-    return out.select(
-        "run_id",
-        F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce("n_distinct_words", F.lit(0)).cast("long").alias("n_distinct_words"),
-        F.coalesce("n_batches", F.lit(0)).cast("long").alias("n_batches"),
-    )
+    return out.select("run_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_words", "n_distinct_words", "n_batches")])
 
 
 REPLAY_KAFKA_RUNS_SQL = f"""WITH {KAFKA_WORDS_CTE},
