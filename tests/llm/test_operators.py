@@ -205,6 +205,20 @@ def test_word_codes_are_prefix_free():
     assert not any(a.startswith(b) for i, a in enumerate(written) for k, b in enumerate(written) if i != k)
 
 
+def test_a_letter_after_the_same_letters_is_coded_once(monkeypatch):
+    source = np.random.default_rng(5)
+    cm = context_mixing
+    refined = source.normal(size=(cm.GATES, cm.LEVELS)).astype(np.float32)
+    model = cm.SpellingModel(source.normal(size=cm.OFFSETS[-1]).astype(np.float32), np.full((cm.GATES, len(cm.TABLES)), 0.3, np.float32), refined)
+    words = [b"a", b"aaaaaaaaa", b"walking", b"talking", "größe".encode(), b"\n", b"walking"]
+    alone = [model.log10([word])[0] for word in words]
+    coded, bit_slots = [], cm.bit_slots
+    monkeypatch.setattr(cm, "bit_slots", lambda spelt: coded.extend(spelt.tolist()) or bit_slots(spelt))
+    assert np.allclose(model.log10(words * 50), alone * 50)
+    assert len(coded) == len(set(coded)) < sum(len(word) + 1 for word in words)
+    assert model.log10([]).shape == (0,)
+
+
 def test_near_duplicates_against_brute_force(spark, odd, empty):
     source = random.Random(6)
     texts = []

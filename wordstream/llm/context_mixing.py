@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -71,28 +71,35 @@ def log10_gamma(x: np.ndarray) -> np.ndarray:
     return (series - np.log(low)) / np.log(10)
 
 
-def bit_slots(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight bits of a letter: word index, slots by context length, gate and bit, over all letters.
+def letters_after(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every letter, the index of its word, and one number made of the letter (lowest byte) and those before it.
 
-    A word ends with a space, which is coded like a letter.
+    A word ends with a space, which is coded like a letter; spaces also stand for what is before the word.
     """
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    letters = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    word = np.repeat(np.arange(len(words)), sizes)
+    letters = np.frombuffer((b" ".join(words) + b" ")[: sizes.sum()], np.uint8)
     place = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    context, contexts = np.zeros(len(letters), np.uint64), []
+    spelt = letters.astype(np.uint64)
     for back in range(1, len(TABLES) + 1):
         before = np.full(len(letters), 32, np.uint64)
         before[back:] = np.where(place[back:] >= back, letters[:-back], 32)
-        context = context | (before << np.uint64(8 * back))
-        contexts.append(context * np.uint64(0x9E3779B97F4A7C15))
+        spelt |= before << np.uint64(8 * back)
+    return np.repeat(np.arange(len(words)), sizes), spelt
+
+
+def bit_slots(spelt: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of the eight bits of a letter: slots by context length, gate and bit, over letters from ``letters_after``."""
+    letters = spelt & np.uint64(255)
+    place = sum((spelt >> np.uint64(8 * back) & np.uint64(255) != 32).astype(np.int64) for back in (1, 2, 3))
+    masks = [np.uint64((1 << 8 * back + 8) - 256) for back in range(1, len(TABLES) + 1)]
+    contexts = [(spelt & mask) * np.uint64(0x9E3779B97F4A7C15) for mask in masks]
     for depth in range(8):
-        node = (1 << depth) | (letters.astype(np.uint64) >> np.uint64(8 - depth))
+        node = (1 << depth) | (letters >> np.uint64(8 - depth))
         slots = [
             (((c + node) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int64) + at
             for c, bits, at in zip(contexts, TABLES, OFFSETS)
         ]
-        yield word, np.stack(slots), depth * 4 + np.minimum(place, 3), (letters >> (7 - depth)) & 1
+        yield np.stack(slots), depth * 4 + place, (letters >> np.uint64(7 - depth) & np.uint64(1)).astype(np.uint8)
 
 
 @dataclass
@@ -108,19 +115,19 @@ class SpellingModel:
         return np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
 
     def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word's spelling."""
-        total = np.zeros(len(words))
-        for at in range(0, len(words), 4_000):
-            some = words[at : at + 4_000]
-            cost = np.float32(0)
-            for word, slots, gate, bit in bit_slots(some):
+        """Log probability of each word's spelling; a letter after the same letters is looked up once."""
+        word, spelt = letters_after(words)
+        found = pa.array(spelt).dictionary_encode()
+        distinct, cost = found.dictionary.to_numpy(), np.zeros(len(found.dictionary), np.float32)
+        for at in range(0, len(distinct), 40_000):
+            some = slice(at, at + 40_000)
+            for slots, gate, bit in bit_slots(distinct[some]):
                 mixed = np.zeros(len(gate), np.float32)
                 for k, row in enumerate(slots):
                     mixed += self.weights[:, k].take(gate) * self.odds.take(row)
                 mixed = 0.5 * (mixed + self.refined.ravel().take(gate * LEVELS + self.level(mixed)))
-                cost = cost + np.log(1 + np.exp(np.minimum(np.where(bit, -mixed, mixed), 80)))
-            total[at : at + len(some)] -= np.bincount(word, cost, len(some))
-        return total / np.log(10)
+                cost[some] += np.log(1 + np.exp(np.minimum(np.where(bit, -mixed, mixed), 80)))
+        return -np.bincount(word, cost[found.indices.to_numpy()], len(words)) / np.log(10)
 
 
 def refine(hits: np.ndarray) -> np.ndarray:
@@ -139,7 +146,7 @@ def learn_mixer(words: list[bytes], bits: np.ndarray, rate: float = 0.02) -> tup
     hits = np.zeros((GATES, LEVELS, 2))
     seen_zeros, seen_ones = np.ascontiguousarray(bits.T)
     for at in range(0, len(words), 256):
-        for _, slots, gate, bit in bit_slots(words[at : at + 256]):
+        for slots, gate, bit in bit_slots(letters_after(words[at : at + 256])[1]):
             ones = np.maximum(seen_ones.take(slots) - bit, 0)
             zeros = np.maximum(seen_zeros.take(slots) - (1 - bit), 0)
             inputs = np.log((ones + PRIOR) / (zeros + PRIOR))
@@ -216,7 +223,7 @@ class Reader:
         index, old = self.index, len(self.index)
         words = [[*text.split(), END] for text in texts]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        token = np.fromiter((index[w] for some in words for w in some), np.int64, int(sizes.sum()))
+        token = np.fromiter(map(index.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
         fresh = list(islice(index, old, None))
         keys = hashes(fresh)
         self.keys, self.place = np.concatenate([self.keys, keys]), np.concatenate([self.place, self.codes.find(keys)])
@@ -322,7 +329,7 @@ def _context_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """How often a 0 or 1 follows each context in a task's distinct words."""
     bits = np.zeros(2 * OFFSETS[-1], np.int64)
     for batch in batches:
-        for _, slots, _, bit in bit_slots(batch.column(0).to_pylist()):
+        for slots, _, bit in bit_slots(letters_after(batch.column(0).to_pylist())[1]):
             bits += np.bincount((2 * slots + bit).ravel(), minlength=len(bits))
     used = np.flatnonzero(bits)
     yield pa.record_batch([used, bits[used]], names=["place", "n"])
